@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's Python functions by value so executors need not import it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,7 +87,7 @@ def python_network(value: str | None) -> str | None:
         return ""
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _python_network_udf(values: pd.Series) -> pd.Series:
     return values.map(python_network, na_action="ignore")
 
