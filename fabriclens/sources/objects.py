@@ -68,8 +68,11 @@ def accepted(objects: DataFrame) -> DataFrame:
     """Rows of accepted snapshots, with ``env`` and ``batch`` added.
 
     The ``startswith`` test reaches the Parquet scan as a pushed filter; the
-    full pattern is checked after it.
+    full pattern is checked after it. Objects that already carry ``env`` and
+    ``batch`` (freshly collected ones) are returned unchanged.
     """
+    if "env" in objects.columns and "batch" in objects.columns:
+        return objects
     snap = F.col("snapshot")
     return (objects
             .where(snap.startswith("ciscoapic_") & snap.rlike(SNAPSHOT_PATTERN))
