@@ -118,3 +118,41 @@ def with_network(df: DataFrame, gateway: str, subnet: str = "subnet",
             family, F.when(g.contains(":") & (v6 != ""), F.lit("ipv6"))
             .when(~g.contains(":") & v4_ok, F.lit("ipv4")))
     return out.drop("_net_v6", "_net_v4_shape", "_net_prefix", "_net_v4")
+
+
+def network_bits(subnet: Column) -> Column:
+    """Network bits of a canonical ``address/length`` as a '0'/'1' string of ``length`` chars.
+
+    Works on the text :func:`with_network` produces. Comparing bit prefixes
+    turns "network A contains network B" into string equality, so
+    containment and longest-prefix matches become equi-joins.
+    """
+    address = F.substring_index(subnet, "/", 1)
+    length = F.substring_index(subnet, "/", -1).try_cast("int")
+    return F.substring(address_bits(address), 1, length)
+
+
+def python_address_bits(value: str | None) -> str | None:
+    """All 128 bits of an IPv6 address as text, null when it does not parse."""
+    if value is None:
+        return None
+    try:
+        return format(int(ipaddress.IPv6Address(value)), "0128b")
+    except ValueError:
+        return None
+
+
+@F.pandas_udf(T.StringType())
+def _ipv6_bits_udf(values: pd.Series) -> pd.Series:
+    return values.map(python_address_bits, na_action="ignore")
+
+
+def address_bits(address: Column) -> Column:
+    """All bits of a canonical IPv4 (32) or IPv6 (128) address as a '0'/'1' string.
+
+    IPv4 stays native (integer value, then ``bin``); only IPv6 values reach
+    the Arrow-batched UDF, other rows arrive there as nulls.
+    """
+    is_v6 = address.contains(":")
+    v4 = F.lpad(F.bin(_ipv4_int(address)), 32, "0")
+    return F.when(is_v6, _ipv6_bits_udf(F.when(is_v6, address))).otherwise(v4)
