@@ -154,5 +154,9 @@ def address_bits(address: Column) -> Column:
     the Arrow-batched UDF, other rows arrive there as nulls.
     """
     is_v6 = address.contains(":")
-    v4 = F.lpad(F.bin(_ipv4_int(address)), 32, "0")
+    octets = F.split(address, r"\.")
+    value = F.lit(0).cast("bigint")
+    for i in range(4):
+        value = F.shiftleft(value, 8) + F.get(octets, i).try_cast("bigint")
+    v4 = F.lpad(F.bin(value), 32, "0")
     return F.when(is_v6, _ipv6_bits_udf(F.when(is_v6, address))).otherwise(v4)
