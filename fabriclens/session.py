@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution lets Spark pick
 # broadcast joins from measured sizes, coalesce small shuffle partitions and
@@ -44,3 +44,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+
+    Iterative jobs call this once per round so that each round's plan stays
+    one join deep and a lost executor recomputes at most one round. Without
+    ``spark.checkpoint.dir`` the frame is returned unchanged: the lineage then
+    grows by one join per round, which is acceptable for the few rounds a
+    small-diameter graph needs.
+    """
+    spark = df.sparkSession
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        return df
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
