@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ WINDOW = 1024
 SEPARATOR_ID = 0
 PIECES_PER_BLOCK = 16_384
 BYTES_PER_BLOCK = 1 << 25
-CACHED_RUNS = 500_000
+CACHED_RUNS = 300_000
 PACKED_TYPE = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
                "sequence_id bigint, offset bigint, sequence_tokens bigint")
 
@@ -40,24 +41,36 @@ class RunTokenizer:
     """Encodes texts with a byte-level vocabulary file and remembers the ids of frequent runs."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit numbers."""
+        if len(self.known) > CACHED_RUNS:
+            self.known, self.before = {}, self.known
         runs = _RUNS.findall(text)
-        fresh = [run for run in set(runs) if run not in self.known]
+        fresh = []
+        for run in set(runs).difference(self.known):
+            if run in self.before:
+                self.known[run] = self.before[run]
+            else:
+                fresh.append(run)
         if fresh:
-            if len(self.known) > CACHED_RUNS:
-                self.known.clear()
-                fresh = list(set(runs))
             for run, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
                 self.known[run] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, runs))
 
 
+@lru_cache(maxsize=1)
+def run_tokenizer(path: str) -> RunTokenizer:
+    """One tokenizer per Python worker, so that tasks profit from earlier ones."""
+    return RunTokenizer(path)
+
+
 class OpenWindows:
     """Open windows by remaining capacity, in a segment tree whose nodes count those below."""
 
@@ -119,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -
     piece, and ``offset`` is the piece's place in its sequence.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = RunTokenizer(tokenizer_file)
+        tokenizer = run_tokenizer(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 36
         pieces: list[tuple] = []
         held = 0
