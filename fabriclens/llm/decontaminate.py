@@ -65,6 +65,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 
 
+def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item; rows that share an id share the verdict."""
+    leaked = staged(find_items(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked")
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+
+
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Which items of ``benchmark`` stand in which ``documents``."""
     return find_items(spark.read.parquet(f"{root}/documents.parquet"),

@@ -122,6 +122,14 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
                     "base_failed", "kept", "host_rejected"))
 
 
+def keep_passing(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps."""
+    counted = staged(document_counts(docs.select(F.struct("*").alias("row"), "text", F.col(host).alias("source")))
+                     .drop("text"), "document-counts")
+    return (counted.where(~F.col("base_failed")).withColumn("host", F.coalesce("source", F.lit("")))
+            .join(host_verdicts(counted).where("host_rejected").select("host"), "host", "left_anti").select("row.*"))
+
+
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Judge every row of ``documents`` by its own counts and by its host's record."""
     return judge_documents(spark.read.parquet(f"{root}/documents.parquet"))

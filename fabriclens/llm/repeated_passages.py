@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fabriclens.llm.staging import staged
 from fabriclens.llm.words import run_hashes, slices, words_of
@@ -27,7 +28,6 @@ from fabriclens.llm.words import run_hashes, slices, words_of
 WINDOW = 50
 ANCHOR = 10
 NO_ID = 2**63 - 1
-CLEANED_TYPE = "doc_id bigint, key bigint, n_words bigint, n_removed bigint, text string"
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -85,7 +85,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave out the listed runs of windows; other words are joined by one space."""
     for part in slices(batches, "text"):
         totals, gone, texts = [], [], []
-        for text, runs in zip(part.column(2), part.column(3).to_pylist()):
+        for text, runs in zip(part.column(1), part.column(2).to_pylist()):
             words = (text.as_py() or "").encode().split()
             change = np.zeros(len(words) + 1, np.int64)
             for run in runs or ():
@@ -97,19 +97,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(b" ".join([w for w, k in zip(words, keep.tolist()) if k] if gone[-1] else words).decode())
         yield pa.RecordBatch.from_arrays(
             [part.column(0), part.column(1), pa.array(totals, pa.int64()), pa.array(gone, pa.int64()),
-             pa.array(texts, pa.string())], ["doc_id", "key", "n_words", "n_removed", "text"])
+             pa.array(texts, pa.string())], ["others", "text", "n_words", "n_removed", "kept"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Drop every word covered by a 50-word window that a document with a smaller id also has.
 
-    ``docs`` has ``doc_id, text``; other columns are ignored. Windows are judged
-    on the texts as given. Null texts have no words. A null id counts as larger
+    ``docs`` has ``doc_id, text``. Windows are judged on the texts as given. Null texts have no words. A null id counts as larger
     than all others. Rows that share an id never remove anything from each other.
 
-    Returns ``doc_id, key`` (a hash of the text as given), ``n_words, n_removed``
-    and ``text``, the kept words joined by one space, one row per row of ``docs``.
+    Returns one row per row of ``docs``: ``others`` (a struct of all columns but the
+    text), ``text`` as given, ``n_words``, ``n_removed`` and ``kept``, the words left,
+    joined by one space.
     """
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("others")
     rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("key"), "text")
     runs = rows.mapInArrow(_runs, "id bigint, key bigint, start bigint, windows bigint, anchor bigint, content bigint")
     anchor, content = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
@@ -128,12 +129,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 .select("id", "key", "start", F.lit(1).cast("long").alias("windows")))
     gone = staged(found.where("copied").select("id", "key", "start", "windows").unionByName(repeated)
                   .groupBy("id", "key").agg(F.collect_set(run).alias("runs")), "repeated-runs")
-    return (rows.join(gone, ["id", "key"], "left").select("id", "key", "text", "runs")
-            .mapInArrow(_cut, CLEANED_TYPE)
-            .withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))))
+    whole = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("key"), others, "text")
+    ready = whole.join(gone, ["id", "key"], "left").select("others", "text", "runs")
+    schema = (StructType([ready.schema["others"], ready.schema["text"]])
+              .add("n_words", "long").add("n_removed", "long").add("kept", "string"))
+    return ready.mapInArrow(_cut, schema)
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated passages, all columns kept.
+
+    Texts that lose nothing stay as they are, white space included. ``n_chars``,
+    if there is such a column, follows the text.
+    """
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    own = {"text": text, "n_chars": F.length(text).cast("long")}
+    return remove_repeats(docs).select(
+        *[own.get(name, F.col("others").getField(name)).alias(name) for name in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of all ``documents`` once repeated passages are gone."""
     return remove_repeats(spark.read.parquet(f"{root}/documents.parquet")).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+        "others.doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))

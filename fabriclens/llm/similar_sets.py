@@ -95,7 +95,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets(part.column(1))
         yield pa.RecordBatch.from_arrays(
             [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())], ["id", "n_shingles", "class"])
+             pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()), part.column(2)],
+            ["id", "n_shingles", "class", "row"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,15 +153,19 @@ def _can_link(size_a: Column, at_a: Column, size_b: Column, at_b: Column) -> Col
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, row, extra`` for every row of ``docs``.
 
     ``docs`` has ``doc_id, text``; other columns are ignored. ``component_id`` is
     the smallest ``doc_id`` that links reach, itself included. Texts without words
     have an empty set and link with nothing, nor do null texts. A null ``doc_id``
     counts as larger than all others and stays null where a group has no other.
+    ``row`` is the row's ``monotonically_increasing_id``; ``extra`` marks all rows of
+    a group but one with its smallest ``doc_id``.
     """
-    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
-    described = staged(rows.mapInArrow(_describe, "id bigint, n_shingles bigint, class bigint"), "shingle-sets")
+    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text",
+                       F.monotonically_increasing_id().alias("row"))
+    described = staged(rows.mapInArrow(_describe, "id bigint, n_shingles bigint, class bigint, row bigint"),
+                       "shingle-sets")
     by_signature = Window.partitionBy("signature")
     partnered = (rows.select("id", "text").mapInArrow(_sign, "signature bigint, class bigint")
                  .withColumns({"least": F.min("class").over(by_signature), "most": F.max("class").over(by_signature)})
@@ -210,17 +215,28 @@ def group_similar(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         joined = connected_components(sets.select("class"), links.unionByName(more), [], node="class")
     groups = joined.select("class", F.col("component").alias("group"))
-    classes = described.where("class is not null").groupBy("class").agg(F.min("id").alias("least"))
+    classes = described.where("class is not null").groupBy("class").agg(F.min(F.struct("id", "row")).alias("least"))
     leaders = staged(
         classes.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-        .withColumn("component_id", F.min("least").over(Window.partitionBy("group")))
-        .select("class", "component_id"), "group-leaders")
-    component = F.coalesce("component_id", "id")
+        .withColumn("leader", F.min("least").over(Window.partitionBy("group")))
+        .select("class", "leader"), "group-leaders")
+    component = F.coalesce("leader.id", "id")
     return described.join(leaders, "class", "left").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_shingles",
-        F.when(component != NO_ID, component).alias("component_id"))
+        F.when(component != NO_ID, component).alias("component_id"), "row",
+        F.coalesce(F.col("leader.row") != F.col("row"), F.lit(False)).alias("extra"))
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that are similar to an earlier one.
+
+    ``docs`` must give its rows in the same order whenever it is read, as stored tables do.
+    """
+    extra = staged(group_similar(docs).where("extra").select(F.col("row").alias("_row")), "similar-rows")
+    return (docs.withColumn("_row", F.monotonically_increasing_id())
+            .join(extra, "_row", "left_anti").drop("_row"))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group all ``documents`` by similarity of their five-word shingles."""
-    return group_similar(spark.read.parquet(f"{root}/documents.parquet"))
+    return group_similar(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "n_shingles", "component_id")
