@@ -71,15 +71,18 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def vote(vectors: np.ndarray, labelled: np.ndarray, labels: np.ndarray,
          neighbours: int = NEIGHBOURS) -> np.ndarray:
-    """Mean label of each vector's nearest labelled vectors, weighted by similarity."""
+    """Mean label of each vector's nearest labelled vectors, weighted by similarity.
+
+    A vector of zeros, as of an empty text, is near none and gets the mean of all labels.
+    """
     scores = np.empty(len(vectors))
     k = min(neighbours, len(labels))
     for at in range(0, len(vectors), BLOCK):
         cosines = vectors[at:at + BLOCK] @ labelled.T
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        weights = np.maximum(np.take_along_axis(cosines, nearest, 1), 1e-6) ** 8
+        weights = np.maximum(np.take_along_axis(cosines, nearest, 1).astype(float), 1e-6) ** 8
         scores[at:at + BLOCK] = (weights * labels[nearest]).sum(1) / weights.sum(1)
-    return np.clip(scores, 0, 1)
+    return np.clip(np.where(vectors.any(axis=1), scores, labels.mean()), 0, 1)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, learned: Column) -> DataFrame:

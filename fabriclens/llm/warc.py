@@ -56,8 +56,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     ``pages`` has ``page_id, url, html``; null html is an empty payload. Of rows
     with equal payloads the one with the largest ``page_id`` is the response,
-    one of them if that id repeats. The rows with a null id come last. The list of
-    archives is stored, and names only files of tasks that finished.
+    one of them if that id repeats; null ids come last. ``pages`` must give its rows
+    in the same order whenever it is read, as stored tables do. The list of archives
+    is stored, and names only files of tasks that finished.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                         F.monotonically_increasing_id().alias("row"))
