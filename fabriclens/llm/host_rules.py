@@ -124,10 +124,10 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def keep_passing(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps."""
-    counted = staged(document_counts(docs.select(F.struct("*").alias("row"), "text", F.col(host).alias("source")))
-                     .drop("text"), "document-counts")
+    counted = document_counts(docs.select(F.struct("*").alias("row"), "text", F.col(host).alias("source")))
+    rejected = staged(host_verdicts(counted).where("host_rejected").select("host"), "rejected-hosts")
     return (counted.where(~F.col("base_failed")).withColumn("host", F.coalesce("source", F.lit("")))
-            .join(host_verdicts(counted).where("host_rejected").select("host"), "host", "left_anti").select("row.*"))
+            .join(rejected, "host", "left_anti").select("row.*"))
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,8 @@ SHINGLE = 5
 NO_ID = 2**63 - 1
 #: Counters for how common shingles are; they only order shingles.
 COUNTERS = 1 << 20
+#: Classes with partners are broadcast to pick their texts, up to this many; beyond, they are joined.
+BROADCAST_CLASSES = 1_000_000
 _WEIGHTS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64))
 
 
@@ -95,8 +97,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets(part.column(1))
         yield pa.RecordBatch.from_arrays(
             [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()), part.column(2)],
-            ["id", "n_shingles", "class", "row"])
+             pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()), part.column(2),
+             part.column(3)], ["id", "n_shingles", "class", "row", "key"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,42 +111,29 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["signature", "class"])
 
 
-def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        rows = [(key, len(s), s.tobytes()) for key, s in zip(part.column(0).to_pylist(), shingle_sets(part.column(1)))
-                if len(s) and set_key(s) == key]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["class", "size", "shingles"])
-
-
-def _sets(column: pa.Array) -> Iterator[np.ndarray]:
-    return (np.frombuffer(value.as_buffer(), np.uint64) for value in column)
-
-
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        for shingles in _sets(batch.column(0)):
-            counts += 0 if not len(shingles) else np.bincount(
-                (shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    for part in slices(batches, "text"):
+        found = np.concatenate(shingle_sets(part.column(0))) % np.uint64(COUNTERS)
+        counts += np.bincount(found.astype(np.int64), minlength=COUNTERS)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["counter", "n"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in slices(batches, "text_a"):
         keep = []
-        for a, b in zip(_sets(batch.column(2)), _sets(batch.column(3))):
-            shared = len(a) + len(b) - len(np.union1d(a, b))
+        for a, b in zip(shingle_sets(part.column(2)), shingle_sets(part.column(3))):
+            shared = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(100 * shared >= 80 * (len(a) + len(b) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
     """The pairs ``a, b`` of classes whose sets are similar enough."""
-    with_a = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a")), "a")
-    with_b = with_a.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b")), "b")
-    return staged(with_b.select("a", "b", "set_a", "set_b").mapInArrow(_verify, "a bigint, b bigint"), name)
+    with_a = pairs.join(sets.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
+    with_b = with_a.join(sets.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
+    return staged(with_b.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint"), name)
 
 
 def _can_link(size_a: Column, at_a: Column, size_b: Column, at_b: Column) -> Column:
@@ -163,21 +152,20 @@ def group_similar(docs: DataFrame) -> DataFrame:
     a group but one with its smallest ``doc_id``.
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text",
-                       F.monotonically_increasing_id().alias("row"))
-    described = staged(rows.mapInArrow(_describe, "id bigint, n_shingles bigint, class bigint, row bigint"),
-                       "shingle-sets")
+                       F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("key"))
+    described = staged(rows.mapInArrow(
+        _describe, "id bigint, n_shingles bigint, class bigint, row bigint, key bigint"), "shingle-sets")
     by_signature = Window.partitionBy("signature")
     partnered = (rows.select("id", "text").mapInArrow(_sign, "signature bigint, class bigint")
                  .withColumns({"least": F.min("class").over(by_signature), "most": F.max("class").over(by_signature)})
                  .where("least < most").select("class").distinct())
-    members = (described.where("class is not null").groupBy("class").agg(F.min("id").alias("id"))
-               .join(partnered, "class"))
-    members = staged(members, "classes-with-partners")
-    sets = staged(rows.join(members, "id").select("class", "text")
-                  .mapInArrow(_pack_sets, "class bigint, size bigint, shingles binary")
-                  .dropDuplicates(["class"]), "partnered-sets")
-
-    tallies = (sets.select("shingles").mapInArrow(_tally, "counter bigint, n bigint")
+    members = staged(described.where("class is not null").groupBy("class").agg(F.min(F.struct("id", "key")).alias("one"))
+                     .join(partnered, "class").select("class", "one.*"), "classes-with-partners")
+    if members.count() <= BROADCAST_CLASSES:
+        members = F.broadcast(members)
+    sets = staged(rows.join(members, ["id", "key"]).select("class", "text"), "partnered-texts")
+
+    tallies = (sets.select("text").mapInArrow(_tally, "counter bigint, n bigint")
                .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
     common = np.zeros(COUNTERS, np.int64)
     common[tallies.column("counter").to_numpy()] = tallies.column("n").to_numpy()
@@ -185,16 +173,16 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The shingles of which linked sets share at least one, with their places in the order."""
-        for batch in batches:
-            for key, size, shingles in zip(batch.column(0), batch.column(1), _sets(batch.column(2))):
+        for part in slices(batches, "text"):
+            out = []
+            for key, shingles in zip(part.column(0).to_pylist(), shingle_sets(part.column(1))):
                 n = len(shingles) - -(-4 * len(shingles) // 5) + 1
                 order = np.lexsort((shingles, shared.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))[:n]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(key, n), pa.repeat(size, n), pa.array(shingles[order].view(np.int64)),
-                     pa.array(np.arange(n), pa.int64())], ["class", "size", "shingle", "place"])
+                out.append((np.full(n, key), np.full(n, len(shingles)), shingles[order].view(np.int64), np.arange(n)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*out)],
+                                             ["class", "size", "shingle", "place"])
     meetings = staged(
-        sets.select("class", "size", "shingles")
-        .mapInArrow(rarest, "class bigint, size bigint, shingle bigint, place bigint")
+        sets.mapInArrow(rarest, "class bigint, size bigint, shingle bigint, place bigint")
         .withColumn("centre", F.min(F.struct("place", "class", "size")).over(Window.partitionBy("shingle")))
         .withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("met > 1"), "meetings")
     centre = F.col("centre")
