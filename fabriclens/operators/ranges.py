@@ -66,7 +66,7 @@ def expand_selectors(df: DataFrame, dn_col: str = "dn") -> DataFrame:
     port_hi = F.get(_digit_groups(ports), 1).try_cast("bigint")
     port_list = F.when(
         ~ports.contains("-"),
-        F.array(F.struct(ports.alias("p"), F.substring(ports, 2, 1 << 20).alias("n")))
+        F.array(F.struct(ports.alias("p"), F.substr(ports, F.lit(2)).alias("n")))
     ).otherwise(F.transform(
         F.when(port_lo <= port_hi, F.sequence(port_lo, port_hi))
         .otherwise(F.array().cast("array<bigint>")),

@@ -126,7 +126,8 @@ def pair_parties(cons: DataFrame, prov: DataFrame, match_null_keys: bool = True)
     c, p = cons.alias("c"), prov.alias("p")
     paired = (c.join(p, _keys_equal(c, p, on, null_safe), "left")
               .select("c.env", "c.batch", "c.consumer_epg", "c.contract", "p.provider_epg"))
-    provider_only = (p.join(c, _keys_equal(p, c, on, null_safe), "left_anti")
+    consumed = cons.select(*K, "contract").distinct().alias("c")
+    provider_only = (p.join(consumed, _keys_equal(p, consumed, on, null_safe), "left_anti")
                      .select("env", "batch", F.lit(None).cast("string").alias("consumer_epg"),
                              "contract", "provider_epg"))
     return paired.unionByName(provider_only)
@@ -138,7 +139,7 @@ def build_contract_pairs(objects: DataFrame, match_null_keys: bool = True) -> Da
     lists = filter_lists(build_contract_filters(objects))
     pairs = pair_parties(cons, prov, match_null_keys)
     with_filters = pairs.join(lists, [*K, "contract"], "left")
-    parties = cons.select(*K, "contract").unionByName(prov.select(*K, "contract"))
+    parties = cons.select(*K, "contract").unionByName(prov.select(*K, "contract")).distinct()
     filter_only = (lists.join(parties, [*K, "contract"], "left_anti")
                    .select(*K, F.lit(None).cast("string").alias("consumer_epg"), "contract",
                            F.lit(None).cast("string").alias("provider_epg"), "filter"))

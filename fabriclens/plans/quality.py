@@ -41,7 +41,7 @@ def build_duplicate_objects(objects: DataFrame) -> DataFrame:
 def build_late_collected_objects(objects: DataFrame, minutes: int = 60) -> DataFrame:
     """Distinct rows read more than ``minutes`` after their snapshot's UTC stamp."""
     rows = accepted(objects).select(*K, "class_name", "dn", "attributes", "collected_at").distinct()
-    stamp = F.to_timestamp(F.concat(F.col("batch"), F.lit("+0000")), "yyyyMMdd_HHmmZ")
+    stamp = F.try_to_timestamp(F.concat(F.col("batch"), F.lit("+0000")), F.lit("yyyyMMdd_HHmmZ"))
     delay_us = F.unix_micros("collected_at") - F.unix_micros(stamp)
     return (rows.withColumn("_delay_us", delay_us)
             .where(F.col("_delay_us") > minutes * 60 * 1_000_000)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution lets Spark pick
@@ -30,19 +33,18 @@ def build_session(master: str | None = None, app_name: str = "fabriclens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there. The folder must be visible to
-    every executor (a distributed file system on a cluster), so it is read
-    from the session and never invented here.
+    Jobs keep intermediate results there, so every executor must see it. Where
+    the setting is missing, a session whose executors all run in this process
+    gets a new temporary folder; on a cluster that is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared "
-            "folder to cut lineage")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="fabriclens-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
@@ -50,15 +52,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
 
     Iterative jobs call this once per round so that each round's plan stays
-    one join deep and a lost executor recomputes at most one round. Without
-    ``spark.checkpoint.dir`` the frame is returned unchanged: the lineage then
-    grows by one join per round, which is acceptable for the few rounds a
-    small-diameter graph needs.
+    one join deep and a lost executor recomputes at most one round.
     """
-    spark = df.sparkSession
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -29,7 +29,7 @@ from fabriclens.functions.values import blank_to_null
 
 K = ["env", "batch"]
 
-SNAPSHOT_PATTERN = r"^ciscoapic_([^_]+)_([0-9]{8}_[0-9]{4})$"
+SNAPSHOT_PATTERN = r"^ciscoapic_([^_]+)_([0-9]{8}_[0-9]{4})\z"
 
 OBJECTS_SCHEMA = T.StructType([
     T.StructField("snapshot", T.StringType()),

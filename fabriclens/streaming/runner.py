@@ -14,18 +14,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fabriclens.session import checkpoint_dir
+
 
 def stream_root(spark: SparkSession, name: str) -> str:
     """A new folder for one run's outputs and checkpoints, under a shared location.
-
-    The base is ``spark.checkpoint.dir``, else
-    ``spark.sql.streaming.checkpointLocation``, else the warehouse folder;
-    all three are cluster-wide settings, never a machine-local folder.
     """
-    base = (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-            or spark.conf.get("spark.sql.warehouse.dir"))
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
