@@ -120,6 +120,15 @@ def with_network(df: DataFrame, gateway: str, subnet: str = "subnet",
     return out.drop("_net_v6", "_net_v4_shape", "_net_prefix", "_net_v4")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, their columns computed once.
+
+    Filters that Spark derives from later joins don't pass a generator. Without
+    it they would carry a copy of every formula below the join.
+    """
+    return df.select(F.explode(F.array(F.struct("*"))).alias("_row")).select("_row.*")
+
+
 def network_bits(subnet: Column) -> Column:
     """Network bits of a canonical ``address/length`` as a '0'/'1' string of ``length`` chars.
 

@@ -28,3 +28,8 @@ def distinct_sorted_list(df: DataFrame, keys: list[str], value: str,
     """
     return (df.select(*keys, value).distinct()
             .groupBy(*keys).agg(sorted_list(value, delimiter).alias(alias or value)))
+
+
+def in_order(report: DataFrame, columns: list[str]) -> DataFrame:
+    """``report`` sorted by ``columns``, nulls last, then by snapshot."""
+    return report.orderBy(*[F.col(c).asc_nulls_last() for c in [*columns, "env", "batch"]])

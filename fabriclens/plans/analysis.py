@@ -1,11 +1,10 @@
 """Whole analyses: run the report sets for every snapshot, write them, merge them.
 
-* ``interface_analysis`` / ``contract_analysis`` summarise, per accepted
-  snapshot and report, how many rows the report holds (every snapshot gets
-  every report, with 0 when empty).
-* ``write_reports`` stores a report set, one dataset per report partitioned
-  by ``env`` and ``batch`` with rows in the report's order, and replaces only
-  the snapshots being written.
+* ``interface_analysis`` / ``contract_analysis`` write their reports for every
+  accepted snapshot and return how many rows each one got (0 when empty).
+* ``write_reports`` stores a report set, one table per report partitioned by
+  ``env`` and ``batch`` with rows in the report's order, and replaces only the
+  snapshots being written.
 * ``merge_report_sets`` stacks same-named reports of several sets, tagging
   each row with its environment in a leading ``prefix`` column.
 * ``collect_and_analyse`` runs collection and both analyses end to end.
@@ -13,18 +12,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fabriclens.plans import contracts, interfaces
-from fabriclens.plans.collection import (RUN, as_snapshot_objects, collected_objects,
-                                         run_status)
+from fabriclens.plans.collection import RUN, as_snapshot_objects, run_status, store_collection
 from fabriclens.sources.inventory import read_catalog, read_devices
 from fabriclens.sources.objects import K, accepted, read_objects
 from fabriclens.sources.responses import read_responses
+from fabriclens.sources.stored import output_folder, read_snapshots, write_snapshots
+
+log = logging.getLogger(__name__)
 
 INTERFACE_SHEETS = interfaces.REPORT_NAMES
 CONTRACT_SHEETS = contracts.REPORT_NAMES
@@ -35,51 +39,29 @@ def snapshot_keys(objects: DataFrame) -> DataFrame:
     return accepted(objects.select("snapshot")).select(*K).distinct()
 
 
-def report_summary(reports: Mapping[str, DataFrame], sheets: Mapping[str, str],
-                   snapshots: DataFrame) -> DataFrame:
-    """``env, batch, report, rows`` for every snapshot and sheet, 0 when empty."""
-    counts = None
-    for sheet, name in sheets.items():
-        c = (reports[name].groupBy(*K).count()
-             .select(*K, F.lit(sheet).alias("report"), F.col("count").alias("rows")))
-        counts = c if counts is None else counts.unionByName(c)
-    grid = snapshots.select(*K, F.explode(F.array(*[F.lit(s) for s in sheets])).alias("report"))
-    return (grid.join(counts, [*K, "report"], "left")
-            .select(*K, "report", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+def write_reports(reports: Mapping[str, DataFrame], sheets: Mapping[str, str], snapshots: DataFrame,
+                  out_dir: str, order: Mapping[str, list[str]]) -> DataFrame:
+    """Store each report as table ``out_dir/<name>``; returns ``env, batch, report, rows`` as stored.
 
+    ``snapshots`` lists the snapshots analysed. Each gets every report, with 0
+    rows when it is empty, and loses what an earlier run stored for it.
+    """
+    written = [write_snapshots(reports[name], snapshots, f"{out_dir}/{name}", order.get(name, []))
+               .select(*K, F.lit(sheet).alias("report"), "rows") for sheet, name in sheets.items()]
+    return reduce(DataFrame.unionByName, written)
 
-def write_reports(reports: Mapping[str, DataFrame], out_dir: str,
-                  order: Mapping[str, list[str]] | None = None, fmt: str = "parquet") -> None:
-    """Store each report under ``out_dir/<name>``, partitioned by ``env`` and ``batch``.
 
-    Rows are range-partitioned on the snapshot key and the report's order
-    columns, then sorted within each task, so a large snapshot is spread over
-    many tasks and every file is in report order. Dynamic partition overwrite
-    replaces only the snapshots present in the report. CSV output has headers.
-    """
-    order = order or {}
-    for name, df in reports.items():
-        keys = [*K, *order.get(name, [])]
-        writer = (df.repartitionByRange(*[F.col(k).asc_nulls_last() for k in keys])
-                  .sortWithinPartitions(*[F.col(k).asc_nulls_last() for k in keys])
-                  .write.mode("overwrite")
-                  .option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(*K))
-        if fmt == "csv":
-            writer = writer.option("header", "true")
-        writer.format(fmt).save(f"{out_dir.rstrip('/')}/{name}")
-
-
-def run_interface_analysis(objects: DataFrame, out_dir: str, fmt: str = "parquet") -> None:
-    """Write the nine interface reports and the rejected selectors."""
-    reports = interfaces.interface_reports(objects)
-    reports["port_profile_rejects"] = interfaces.build_port_profile_rejects(objects)
-    write_reports(reports, out_dir, interfaces.REPORT_ORDER, fmt)
-
-
-def run_contract_analysis(objects: DataFrame, out_dir: str, fmt: str = "parquet") -> None:
+def run_interface_analysis(objects: DataFrame, snapshots: DataFrame, out_dir: str) -> DataFrame:
+    """Write the nine interface reports and, as ``port_profile_rejects``, the selectors left out."""
+    write_snapshots(interfaces.build_port_profile_rejects(objects), snapshots, f"{out_dir}/port_profile_rejects")
+    return write_reports(interfaces.interface_reports(objects), INTERFACE_SHEETS, snapshots, out_dir,
+                         interfaces.REPORT_ORDER)
+
+
+def run_contract_analysis(objects: DataFrame, snapshots: DataFrame, out_dir: str) -> DataFrame:
     """Write the four contract reports."""
-    write_reports(contracts.contract_reports(objects), out_dir, contracts.REPORT_ORDER, fmt)
+    return write_reports(contracts.contract_reports(objects), CONTRACT_SHEETS, snapshots, out_dir,
+                         contracts.REPORT_ORDER)
 
 
 def _common_type(types: list[T.DataType]) -> T.DataType:
@@ -133,17 +115,15 @@ def _limit_to(objects: DataFrame, snapshots: DataFrame) -> DataFrame:
 # -- queries over a data folder -------------------------------------------------
 
 def interface_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the nine interface reports per accepted snapshot."""
+    """Write the nine interface reports of every accepted snapshot; returns their row counts."""
     objects = read_objects(spark, root)
-    return report_summary(interfaces.interface_reports(objects), INTERFACE_SHEETS,
-                          snapshot_keys(objects))
+    return run_interface_analysis(objects, snapshot_keys(objects), output_folder(spark, "interface-reports"))
 
 
 def contract_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the four contract reports per accepted snapshot."""
+    """Write the four contract reports of every accepted snapshot; returns their row counts."""
     objects = read_objects(spark, root)
-    return report_summary(contracts.contract_reports(objects), CONTRACT_SHEETS,
-                          snapshot_keys(objects))
+    return run_contract_analysis(objects, snapshot_keys(objects), output_folder(spark, "contract-reports"))
 
 
 def merged_contract_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -163,13 +143,11 @@ def merged_contract_matrix(spark: SparkSession, root: str) -> DataFrame:
 def merge_environments(spark: SparkSession, root: str) -> DataFrame:
     """The latest interface and contract reports of all environments, stacked by name.
 
-    Reports built by this library already carry ``env`` and share one schema
-    per report, so merging them is one pass per report that moves ``env`` to
-    a leading ``prefix`` column; :func:`merge_report_sets` covers sets
-    produced separately with drifting schemas. Each environment contributes
-    its newest snapshot. Every merged row is listed as
-    ``report, prefix, batch, row`` with the row as JSON text, so all sheets
-    fit one table.
+    Each environment contributes its newest snapshot. A row has its environment
+    as ``prefix``, its ``report`` and ``batch``, and one struct column per report
+    that holds the report's own typed columns; the structs of other reports are
+    null. :func:`merge_report_sets` covers sets produced separately with
+    drifting schemas.
     """
     objects = read_objects(spark, root)
     latest = latest_batches(objects, ["topSystem", "l1PhysIf", "rmonIfIn", "ethpmFcot",
@@ -177,25 +155,20 @@ def merge_environments(spark: SparkSession, root: str) -> DataFrame:
                                       "fvRsBd", "vzRsSubjFiltAtt", "fvRsCons", "fvRsProv"])
     scoped = _limit_to(objects, latest)
     reports = {**interfaces.interface_reports(scoped), **contracts.contract_reports(scoped)}
-    out = None
-    for name, df in reports.items():
-        body = [c for c in df.columns if c not in K]
-        part = df.select(F.lit(name).alias("report"), F.col("env").alias("prefix"), "batch",
-                         F.to_json(F.struct(*body)).alias("row"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = [df.select(F.col("env").alias("prefix"), F.lit(name).alias("report"), "batch",
+                       F.struct(*[c for c in df.columns if c not in K]).alias(name))
+             for name, df in reports.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def diagnostic_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the ten intermediate tables behind the reports, per snapshot."""
+    """Write the ten intermediate tables behind the reports; returns where, and the rows per snapshot."""
     objects = read_objects(spark, root)
-    tables = intermediate_tables(objects)
-    out = None
-    for name, df in tables.items():
-        part = df.groupBy(*K).count().select(F.lit(name).alias("table"), *K,
-                                               F.col("count").alias("rows"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    snapshots, folder = snapshot_keys(objects), output_folder(spark, "diagnostic-tables")
+    written = [write_snapshots(df, snapshots, f"{folder}/{name}")
+               .select(F.lit(name).alias("table"), *K, "rows", F.lit(f"{folder}/{name}").alias("path"))
+               for name, df in intermediate_tables(objects).items()]
+    return reduce(DataFrame.unionByName, written)
 
 
 def intermediate_tables(objects: DataFrame) -> dict[str, DataFrame]:
@@ -220,28 +193,27 @@ def intermediate_tables(objects: DataFrame) -> dict[str, DataFrame]:
 
 
 def collect_and_analyse(spark: SparkSession, root: str) -> DataFrame:
-    """Collect every device-run, analyse each collected controller run, report per device.
+    """Collect every device-run, write the reports of each collected controller run, and list the runs.
 
-    ``reports`` counts the report tables produced for the run (nine interface
-    and four contract reports for a collected controller run, built from that
-    run's own objects; none for other device types or failed runs).
+    ``reports`` counts the reports stored for the run: nine interface and four
+    contract reports for a collected controller, none for other device types or
+    failed runs. An analysis that fails is logged and adds no reports; the other
+    one still runs.
     """
-    responses = read_responses(spark, root)
-    status = run_status(responses, tenant_required=True)
-    objects = as_snapshot_objects(collected_objects(
-        responses, read_devices(spark, root), read_catalog(spark, root)))
-    runs = (status.where(F.col("usable") & (F.col("device_type") == "cisco_apic"))
-            .select(F.col("environment").alias("env"), F.col("run_stamp").alias("batch"))
-            .distinct())
-    summary = (report_summary(interfaces.interface_reports(objects), INTERFACE_SHEETS, runs)
-               .unionByName(report_summary(contracts.contract_reports(objects),
-                                           CONTRACT_SHEETS, runs)))
-    produced = summary.groupBy(*K).agg(F.count(F.lit(1)).cast("int").alias("reports"))
-    joined = status.join(
-        produced.withColumnRenamed("env", "environment").withColumnRenamed("batch", "run_stamp"),
-        ["environment", "run_stamp"], "left")
-    is_controller = F.col("device_type") == "cisco_apic"
-    return joined.select(
+    responses, folder = read_responses(spark, root), output_folder(spark, "collected")
+    status = run_status(responses)
+    store_collection(responses, read_devices(spark, root), read_catalog(spark, root), folder)
+    objects = as_snapshot_objects(read_snapshots(spark, f"{folder}/objects"))
+    analysed = F.col("usable") & (F.col("device_type") == "cisco_apic")
+    runs = status.where(analysed).select(F.col("environment").alias("env"), F.col("run_stamp").alias("batch"))
+    produced = runs.select(*K, F.lit(None).cast("string").alias("report"))
+    for analysis in (run_interface_analysis, run_contract_analysis):
+        try:
+            produced = produced.unionByName(analysis(objects, runs, f"{folder}/reports").select(*K, "report"))
+        except PySparkException:
+            log.exception("%s failed", analysis.__name__)
+    counts = produced.groupBy(F.col("env").alias("environment"), F.col("batch").alias("run_stamp")).agg(
+        F.count("report").alias("reports"))
+    return status.join(counts, ["environment", "run_stamp"], "left").select(
         *RUN, F.col("usable").alias("collected"),
-        F.when(F.col("usable") & is_controller, F.coalesce("reports", F.lit(0)))
-        .otherwise(F.lit(0)).cast("int").alias("reports"))
+        F.when(analysed, F.coalesce("reports", F.lit(0))).otherwise(0).cast("int").alias("reports"))

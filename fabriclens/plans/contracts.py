@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fabriclens.functions import dn as D
 from fabriclens.functions.cidr import with_network
-from fabriclens.operators.lists import sorted_list
+from fabriclens.operators.lists import in_order, sorted_list
 from fabriclens.sources.objects import K, class_table, read_objects
 
 REPORT_NAMES = {
@@ -177,12 +177,12 @@ def contract_reports(objects: DataFrame, match_null_keys: bool = True) -> dict[s
 
 def epg_subnets(spark: SparkSession, root: str) -> DataFrame:
     """Networks of each EPG, with gateway and network prefix."""
-    return build_epg_subnets(read_objects(spark, root))
+    return in_order(build_epg_subnets(read_objects(spark, root)), REPORT_ORDER["epg_subnets"])
 
 
 def contract_filters(spark: SparkSession, root: str) -> DataFrame:
     """Filters attached to each contract, with their action."""
-    return build_contract_filters(read_objects(spark, root))
+    return in_order(build_contract_filters(read_objects(spark, root)), REPORT_ORDER["contract_filters"])
 
 
 def contract_pairs(spark: SparkSession, root: str) -> DataFrame:

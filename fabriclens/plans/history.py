@@ -15,6 +15,7 @@ from fabriclens.operators.history import compare_consecutive, previous_sighting
 from fabriclens.plans.interfaces import build_static_bindings
 from fabriclens.sources.objects import (ATTRIBUTE_MAP, K, accepted, class_table, read_objects,
                                         snapshot_objects)
+from fabriclens.sources.stored import output_folder
 
 
 def _delta(cur: str, prev: str):
@@ -224,5 +225,7 @@ def latest_snapshot_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every object per environment after merging all snapshots."""
-    return state_view(merge_snapshot(None, snapshot_objects(read_objects(spark, root))))
+    """Merge all snapshots into a stored current-state table; returns the state of every object."""
+    table = output_folder(spark, "current-state")
+    upsert_snapshots(spark, read_objects(spark, root), table, "1")
+    return read_state(spark, table)

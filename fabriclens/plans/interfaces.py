@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fabriclens.functions import dn as D
 from fabriclens.functions.values import any_positive, whole_number
-from fabriclens.operators.lists import distinct_sorted_list
+from fabriclens.operators.lists import distinct_sorted_list, in_order
 from fabriclens.operators.ranges import expand_selectors, selector_rejects
 from fabriclens.sources.objects import K, class_table, read_objects
 
@@ -198,7 +198,7 @@ def interface_reports(objects: DataFrame) -> dict[str, DataFrame]:
 
 def node_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Switches and controllers of each snapshot."""
-    return build_node_inventory(read_objects(spark, root))
+    return in_order(build_node_inventory(read_objects(spark, root)), [*K, "id"])
 
 
 def interface_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +213,7 @@ def transceivers(spark: SparkSession, root: str) -> DataFrame:
 
 def interface_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The main interface report."""
-    return build_interface_inventory(read_objects(spark, root))
+    return in_order(build_interface_inventory(read_objects(spark, root)), REPORT_ORDER["interface_inventory"])
 
 
 def static_bindings(spark: SparkSession, root: str) -> DataFrame:
@@ -223,12 +223,12 @@ def static_bindings(spark: SparkSession, root: str) -> DataFrame:
 
 def epg_vlans(spark: SparkSession, root: str) -> DataFrame:
     """Distinct VLANs statically bound to each EPG."""
-    return build_epg_vlans(build_static_bindings(read_objects(spark, root)))
+    return in_order(build_epg_vlans(build_static_bindings(read_objects(spark, root))), REPORT_ORDER["epg_vlans"])
 
 
 def path_vlans(spark: SparkSession, root: str) -> DataFrame:
     """Distinct VLANs bound to each port or bundle path."""
-    return build_path_vlans(build_static_bindings(read_objects(spark, root)))
+    return in_order(build_path_vlans(build_static_bindings(read_objects(spark, root))), REPORT_ORDER["path_vlans"])
 
 
 def leaf_vlans(spark: SparkSession, root: str) -> DataFrame:
@@ -238,7 +238,7 @@ def leaf_vlans(spark: SparkSession, root: str) -> DataFrame:
 
 def port_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Access port selectors expanded per switch and port."""
-    return build_port_profiles(read_objects(spark, root))
+    return in_order(build_port_profiles(read_objects(spark, root)), REPORT_ORDER["port_profiles"])
 
 
 def port_profile_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -248,4 +248,4 @@ def port_profile_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def bundle_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Port-channel and vPC policy groups."""
-    return build_bundle_profiles(read_objects(spark, root))
+    return in_order(build_bundle_profiles(read_objects(spark, root)), REPORT_ORDER["bundle_profiles"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabriclens.functions import dn as D
-from fabriclens.functions.cidr import address_bits, network_bits, with_network
+from fabriclens.functions.cidr import address_bits, network_bits, settled, with_network
 from fabriclens.plans.contracts import bridge_domain_relations
 from fabriclens.sources.objects import K, class_table, read_objects
 
@@ -25,7 +25,7 @@ def build_subnet_networks(objects: DataFrame) -> DataFrame:
     """Every configured gateway with owner, network, family and validity."""
     t = class_table(objects, "fvSubnet", ["ip"])
     rows = t.select(*K, "dn", D.subnet_owner("dn").alias("owner"), F.col("ip").alias("gateway"))
-    out = with_network(rows, "gateway", "subnet", "family")
+    out = settled(with_network(rows, "gateway", "subnet", "family"))
     return out.select(*K, "dn", "owner", "gateway", "subnet", "family",
                       F.col("family").isNotNull().alias("valid"))
 
@@ -39,10 +39,9 @@ def _valid_networks(networks: DataFrame) -> DataFrame:
     The key is fine-grained, so a snapshot holding a third of all rows
     still spreads over all tasks.
     """
-    return (networks.where(F.col("valid"))
-            .withColumn("plen", F.substring_index("subnet", "/", -1).try_cast("int"))
-            .withColumn("bits", network_bits(F.col("subnet")))
-            .repartition(*K, "dn"))
+    return settled(networks.where(F.col("valid"))
+                   .withColumn("plen", F.substring_index("subnet", "/", -1).try_cast("int"))
+                   .withColumn("bits", network_bits(F.col("subnet")))).repartition(*K, "dn")
 
 
 def _prefix_lengths(nets: DataFrame) -> DataFrame:
@@ -53,15 +52,15 @@ def _prefix_lengths(nets: DataFrame) -> DataFrame:
 def build_overlapping_subnets(networks: DataFrame) -> DataFrame:
     """Pairs of networks of one snapshot and family where one contains the other.
 
-    Each network emits its own bit prefix at every shorter-or-equal length
-    (at most 33 for IPv4, 129 for IPv6); a probe that equals another
-    network's bits at that network's length is a containing network.
+    Each network emits its own bit prefix at every shorter-or-equal length that
+    the snapshot has configured; a probe that equals another network's bits at
+    that network's length is a containing network.
     Duplicates collapse through the final ``distinct``.
     """
     nets = _valid_networks(networks).select(*K, "family", "dn", "subnet", "plen", "bits")
     outer = nets.select(*K, "family", F.col("dn").alias("x_dn"), F.col("subnet").alias("x_net"),
                         F.col("plen").alias("q"), F.col("bits").alias("key"))
-    inner = (nets.withColumn("q", F.explode(F.sequence(F.lit(0), F.col("plen"))))
+    inner = (nets.join(_prefix_lengths(nets), [*K, "family"]).where(F.col("q") <= F.col("plen"))
              .withColumn("key", F.substring("bits", 1, F.col("q"))))
     pairs = (inner.join(outer, [*K, "family", "q", "key"], "inner")
              .where(F.col("dn") != F.col("x_dn")))
@@ -80,8 +79,8 @@ def endpoints(objects: DataFrame) -> DataFrame:
     """Learned endpoints with a valid IP address other than ``0.0.0.0``."""
     t = class_table(objects, "fvCEp", ["ip"], blank_as_null=False)
     rows = t.select(*K, "dn", "ip", D.endpoint_epg("dn").alias("epg"))
-    rows = with_network(rows.where(~F.col("ip").contains("/")), "ip", "_net", "family")
-    return (rows.where(F.col("family").isNotNull() & (F.col("ip") != "0.0.0.0"))
+    rows = settled(with_network(rows.where(~F.col("ip").contains("/")), "ip", "_net", "family"))
+    return settled(rows.where(F.col("family").isNotNull() & (F.col("ip") != "0.0.0.0"))
             .withColumn("bits", address_bits(F.substring_index("_net", "/", 1)))
             .drop("_net"))
 

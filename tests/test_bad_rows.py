@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from fabriclens.plans import collection, quality
+from fabriclens.sources import responses
 from fabriclens.sources.objects import OBJECTS_SCHEMA
 
 
@@ -18,8 +19,20 @@ def test_impossible_stamps_are_never_late(spark):
 def test_items_that_are_no_list_give_no_servers(spark, scratch_dir):
     rows = [(1, "a", "10.0.0.1", "f5_ltm", "virtual", None, None, "20260101_0100", datetime(2026, 1, 1), 200,
              '{"items": "none"}', None)]
-    responses = spark.createDataFrame(
+    landed = spark.createDataFrame(
         rows, "response_id bigint, environment string, device_ip string, device_type string, class_key string, "
               "uri string, tenants_id string, run_stamp string, fetched_at timestamp, http_status int, body string, "
               "error string")
-    assert collection.virtual_servers(responses).isEmpty()
+    assert collection.virtual_servers(landed).isEmpty()
+
+
+def test_bodies_with_trailing_text_or_bare_elements(spark):
+    bodies = ['{"totalCount": "0", "imdata": []}', '{"totalCount": "0", "imdata": []} trailing <html>',
+              '{"totalCount": "2", "imdata": ["text", {"fvBD": {"attributes": {}}}]}', '{"totalCount": "1"}', "", None]
+    rows = spark.createDataFrame([(i, "cisco_apic", "fvBD", None, None, 200, b) for i, b in enumerate(bodies)],
+                                 "response_id int, device_type string, class_key string, tenants_id string, "
+                                 "error string, http_status int, body string")
+    checked = responses.with_envelope(rows).select("response_id", responses.envelope_status(), "_elements")
+    assert [tuple(r)[1:] for r in checked.orderBy("response_id").collect()] == [
+        ("ok", 0), ("malformed", None), ("foreign_element", 2), ("no_envelope", None),
+        ("malformed", None), ("malformed", None)]
