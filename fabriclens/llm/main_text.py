@@ -4,7 +4,10 @@ Blocks of text that share their path of tags from the root, such as
 ``html/body/article/p``, tend to be of one kind. For every path the text length
 and the punctuation of its blocks are averaged. Both series are smoothed in
 page order, so that a heading next to long paragraphs gains from them, and then
-multiplied. Paths that stay far below the best one are dropped. Elements that
+multiplied. Paths far below the best one are not main text by themselves.
+
+The other paths show where the article is: every block inside the element around
+them is kept, so short list items, table cells and headings stay. Elements that
 say what they are, such as menus, footers, adverts and comment sections, never
 take part.
 """
@@ -35,10 +38,16 @@ SIDE_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar side-bar footer header comment comments "
     "comment-list disqus_thread share social related newsletter subscribe popup modal pagination "
     "contentinfo complementary search".split())
+#: Elements that can hold a whole article, and those of them that always do.
+HOLDING_TAGS = frozenset("html body main article div".split())
+ARTICLE_TAGS = frozenset("main article".split())
 #: An opening tag ends open elements of these kinds, as their end tags may be left out.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: The open elements around a block from the root on, each as its tag and its place in the page.
+Elements = tuple[tuple[str, int], ...]
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)"""
     r"""|<[a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""", re.S)
@@ -46,16 +55,16 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
 
-def text_blocks(html: str) -> list[tuple[str, str]]:
-    """The page's blocks in order as tag path and text, without elements that hold no main text."""
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, bool]] = []
+def text_blocks(html: str) -> list[tuple[Elements, str]]:
+    """The page's blocks in order as elements and text, without elements that hold no main text."""
+    blocks: list[tuple[Elements, str]] = []
+    stack: list[tuple[str, bool, int]] = []
     parts: list[str] = []
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(("/".join(tag for tag, _ in stack if tag not in INLINE_TAGS), text))
+            blocks.append((tuple((tag, at) for tag, _, at in stack if tag not in INLINE_TAGS), text))
         parts.clear()
 
     def close(at: int) -> None:
@@ -76,7 +85,7 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             if at is not None:
                 if tag in INLINE_TAGS:
-                    if all(t in INLINE_TAGS for t, _ in stack[at:]):
+                    if all(t in INLINE_TAGS for t, *_ in stack[at:]):
                         del stack[at:]
                 else:
                     close(at)
@@ -89,7 +98,7 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             if tag == "br":
                 parts.append(" ")
             elif tag not in VOID_TAGS:
-                stack.append((tag, bool(stack and stack[-1][1]) or _is_side(tag, token[3], stack)))
+                stack.append((tag, bool(stack and stack[-1][1]) or _is_side(tag, token[3], stack), token.start()))
             continue
         flush()
         ends = ENDS_BEFORE.get(tag, ())
@@ -100,14 +109,14 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             if stack[at][0] not in INLINE_TAGS:
                 break
         if tag not in VOID_TAGS:
-            stack.append((tag, bool(stack and stack[-1][1]) or _is_side(tag, token[3], stack)))
+            stack.append((tag, bool(stack and stack[-1][1]) or _is_side(tag, token[3], stack), token.start()))
     flush()
     return blocks
 
 
-def _is_side(tag: str, attributes: str, stack: list[tuple[str, bool]]) -> bool:
+def _is_side(tag: str, attributes: str, stack: list[tuple[str, bool, int]]) -> bool:
     if tag in SIDE_TAGS:
-        return tag != "header" or all(t != "article" for t, _ in stack)
+        return tag != "header" or all(t != "article" for t, *_ in stack)
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
     return any(name in SIDE_NAMES for m in _NAMES.finditer(attributes)
@@ -119,11 +128,26 @@ def _smooth(values: list[float]) -> list[float]:
     return [0.25 * a + 0.5 * b + 0.25 * c for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
+def _article(blocks: list[Elements]) -> Elements:
+    """The innermost element around all ``blocks`` that can hold an article, with those around it.
+
+    A block's own element doesn't count. Inside a ``main`` or ``article`` element, it is that one.
+    """
+    first, last = min(blocks)[:-1], max(blocks)[:-1]
+    common = first[:next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))]
+    for kind in (ARTICLE_TAGS, HOLDING_TAGS):
+        at = next((k for k in range(len(common), 0, -1) if common[k - 1][0] in kind), 0)
+        if at:
+            return common[:at]
+    return ()
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty for null and for pages without any."""
-    blocks = text_blocks(html or "")
-    if not blocks:
+    found = text_blocks(html or "")
+    if not found:
         return ""
+    blocks = [("/".join(tag for tag, _ in elements), text) for elements, text in found]
     sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])
     for path, text in blocks:
         total = sums[path]
@@ -136,7 +160,11 @@ def main_text(html: str | None) -> str:
     for (path, _), length, mark in zip(blocks, lengths, marks):
         best[path] = max(best[path], length * mark)
     least = LEAST_SHARE * max(best.values())
-    return "\n".join(text for path, text in blocks if best[path] >= least)
+    own = {path: length * mark / count ** 2 for path, (count, length, mark) in sums.items()}
+    enough = LEAST_SHARE * max(own.values())
+    article = _article([elements for (elements, _), (path, _) in zip(found, blocks) if own[path] >= enough])
+    return "\n".join(text for (elements, _), (path, text) in zip(found, blocks)
+                     if best[path] >= least or elements[:len(article)] == article)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fabriclens.llm import chat, main_text, staging, warc
@@ -24,6 +25,20 @@ def test_main_text_leaves_out_everything_else(spark):
                      2: "", 3: "", 4: "cut of", 5: "a < b & c"}
 
 
+@pytest.mark.parametrize("holder", ["article", "div", "main"])
+def test_main_text_keeps_lists_and_tables_between_headings(holder):
+    paragraph = "A paragraph goes on, and on, with marks. " * 10
+    parts = ["<h2>Parts</h2><ul>", *(f"<li>part {k} of the whole thing</li>" for k in range(6)), "</ul><h2>Sizes</h2><table>",
+             *(f"<tr><td>size {k}<td>{k} cm</tr>" for k in range(4)), "</table><h2>Use</h2>", f"<p>{paragraph}</p>" * 3,
+             "<aside>Read more</aside><dl><dt>Term<dd>Meaning</dl><h2>End</h2>"]
+    page = (f"<body><div><ul><li>Home<li>About</ul></div><{holder}>{''.join(parts)}</{holder}>"
+            "<div><table><tr><td>Imprint</table></div></body>")
+    expected = ["Parts", *(f"part {k} of the whole thing" for k in range(6)), "Sizes",
+                *(x for k in range(4) for x in (f"size {k}", f"{k} cm")), "Use", *[paragraph.strip()] * 3,
+                "Term", "Meaning", "End"]
+    assert main_text.main_text(page).split("\n") == expected
+
+
 def test_archives_read_back_whatever_the_ranges(spark):
     rows = [(i, f"http://h/{i}", f"<p>{i % 40} é</p>" * (1 + i % 40)) for i in range(200)]
     rows += [(300, "u", None), (301, None, ""), (7, "again", rows[7][2]), (None, "n", "alone")]
