@@ -191,6 +191,18 @@ def test_quality_votes_tell_held_out_junk_from_prose(spark):
     assert [i for i in range(200, 300) if (scores[i] >= 0.3) != (i % 3 > 0)] == []
 
 
+def test_quality_votes_tell_junk_that_differs_in_its_words_alone(spark):
+    # Made-up keyword spam with the letters, word lengths, case and punctuation of the made-up prose.
+    rng = np.random.default_rng(2)
+    words = ["".join(rng.choice(list("aeiourstln"), 3 + k % 5)) for k in range(1200)]
+    text = lambda own: ". ".join(" ".join(rng.choice(own, 9)).capitalize() for _ in range(8)) + "."
+    rows = [(i, text(words[:600] if i % 3 else words[600:]), int(i % 3 > 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    scores = {r.doc_id: r.score for r in neighbour_quality.score_quality(docs, docs, F.col("doc_id") < 450).collect()}
+    right = [(scores[i] >= 0.5) == (i % 3 > 0) for i in range(450, 600)]
+    assert np.mean(right) > 0.95
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
