@@ -10,6 +10,8 @@ values. The length exceeds the shingles that any item of the partition may
 lack, so a document that contains the item must have one of them: the search
 misses nothing. Documents only look up hashes small enough to be in some
 signature. What is found is verified on the full shingle sets.
+
+Items of fewer than five words are looked up among the documents' runs of as many words.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabriclens.llm.staging import staged
-from fabriclens.llm.text_columns import with_shingles
+from fabriclens.llm.text_columns import with_shingles, word_array
 
 LEAST_CONTAINED_PERCENT = 80
 #: Signed items that are broadcast at a time; larger benchmarks take several passes.
@@ -37,13 +39,21 @@ def sign_items(benchmark: DataFrame) -> DataFrame:
     return sized.withColumn("signature", F.slice("shingles", F.lit(1), may_lack + 1))
 
 
+def find_short_items(docs: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """``doc_id, item_id, n_shingles, n_shared`` where an item, all of ``n`` words, stands in a document."""
+    runs = with_shingles(docs.select("doc_id", "text"), F.lower("text"), "_runs", n)
+    wanted = with_shingles(items, F.lower("text"), "_runs", n).select("item_id", F.explode("_runs").alias("value"))
+    return (runs.select("doc_id", F.explode(F.array_distinct("_runs")).alias("value")).join(wanted, "value")
+            .select("doc_id", "item_id", F.lit(1).alias("n_shingles"), F.lit(1).alias("n_shared")))
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every pair of document and item where the document contains the item.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other
-    columns are ignored. Case does not count. A text of one to four words is one
-    shingle, so such an item is found only where it is the whole document. Null
-    and blank texts match nothing. Rows that repeat an id and a text count once.
+    columns are ignored. Case does not count. An item of one to four words is one
+    shingle, found wherever these words follow each other. Null and blank texts
+    match nothing. Rows that repeat an id and a text count once.
 
     Returns ``doc_id, item_id, n_shingles`` (of the item), ``n_shared`` and
     ``containment``.
@@ -61,7 +71,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .select("doc_id", "item_id", F.size("shingles").alias("n_shingles"),
                         F.size(F.array_intersect("shingles", "own")).alias("n_shared"))
                 .where(100 * F.col("n_shared") >= LEAST_CONTAINED_PERCENT * F.col("n_shingles")))
-    found = reduce(DataFrame.unionByName, [one_pass(k) for k in range(passes)]).distinct()
+    n_words = F.size(word_array(F.lower("text")))
+    short = staged(benchmark.select("item_id", "text", n_words.alias("n")).where(F.col("n").between(1, 4)), "short-items")
+    lengths = sorted(row.n for row in short.select("n").distinct().collect())
+    found = reduce(DataFrame.unionByName, [
+        *(one_pass(k) for k in range(passes)),
+        *(find_short_items(docs, short.where(F.col("n") == n), n) for n in lengths)]).distinct()
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 
 

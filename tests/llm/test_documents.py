@@ -114,6 +114,16 @@ def test_benchmark_items_are_found_in_long_documents(spark, documents):
     assert decontaminate.drop_leaked(documents, benchmark).where("doc_id in (203, 206)").isEmpty()
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark, documents):
+    words = dict(rows_of(documents))[206].split()
+    items = [(n, " ".join(words[9000:9000 + n]).upper()) for n in range(1, 5)] + [(5, "never there"), (6, "two")]
+    expected = sorted({(i, k) for i, t in rows_of(documents) for k, item in items
+                       if f" {item.lower()} " in f" {' '.join(t.lower().split())} "})
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    assert ordered(decontaminate.find_items(documents, benchmark).select("doc_id", "item_id").collect()) == expected
+    assert {(206, 1), (206, 4), (203, 6)} <= set(expected)
+
+
 def test_packing_keeps_every_token_once(documents):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(packing.tokenizer_path())
