@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from fabriclens.plans import models
 from fabriclens.sources.objects import read_objects
 

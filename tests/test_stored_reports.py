@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from support import data_dir
 from pyspark.errors import AnalysisException
 
 from fabriclens.plans import analysis, history, interfaces

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, duckdb_for
+from support import assert_same_rows, data_dir, duckdb_for
 from fabriclens.sources.objects import table_path
 from fabriclens.streaming import alerts, health, ingest
 from fabriclens.streaming import streaming_sql as S
