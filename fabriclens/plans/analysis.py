@@ -13,7 +13,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.errors import PySparkException
@@ -26,7 +26,7 @@ from fabriclens.plans.collection import RUN, as_snapshot_objects, run_status, st
 from fabriclens.sources.inventory import read_catalog, read_devices
 from fabriclens.sources.objects import K, accepted, read_objects
 from fabriclens.sources.responses import read_responses
-from fabriclens.sources.stored import output_folder, read_snapshots, write_snapshots
+from fabriclens.sources.stored import output_folder, snapshot_sizes, write_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +46,12 @@ def write_reports(reports: Mapping[str, DataFrame], sheets: Mapping[str, str], s
     ``snapshots`` lists the snapshots analysed. Each gets every report, with 0
     rows when it is empty, and loses what an earlier run stored for it.
     """
-    written = [write_snapshots(reports[name], snapshots, f"{out_dir}/{name}", order.get(name, []))
-               .select(*K, F.lit(sheet).alias("report"), "rows") for sheet, name in sheets.items()]
-    return reduce(DataFrame.unionByName, written)
+    written = []
+    for sheet, name in sheets.items():
+        write_snapshots(reports[name], snapshots, f"{out_dir}/{name}", order.get(name, []))
+        written.append(snapshot_sizes(snapshots.sparkSession, f"{out_dir}/{name}")
+                       .select(*K, F.lit(sheet).alias("report"), "rows"))
+    return reduce(DataFrame.unionByName, written).join(snapshots.select(*K).distinct(), K, "left_semi")
 
 
 def run_interface_analysis(objects: DataFrame, snapshots: DataFrame, out_dir: str) -> DataFrame:
@@ -64,6 +67,18 @@ def run_contract_analysis(objects: DataFrame, snapshots: DataFrame, out_dir: str
                          contracts.REPORT_ORDER)
 
 
+#: The analyses of each device type. They take objects, snapshots and a folder, write their
+#: reports there, and return ``env, batch, report, rows``.
+ANALYSES: dict[str, list[Callable[[DataFrame, DataFrame, str], DataFrame]]] = {
+    "cisco_apic": [run_interface_analysis, run_contract_analysis],
+}
+
+
+def register_analysis(device_type: str, analysis: Callable[[DataFrame, DataFrame, str], DataFrame]) -> None:
+    """Have ``analysis`` run on what is collected from devices of ``device_type``."""
+    ANALYSES.setdefault(device_type, []).append(analysis)
+
+
 def _common_type(types: list[T.DataType]) -> T.DataType:
     distinct = {t.simpleString(): t for t in types}
     return next(iter(distinct.values())) if len(distinct) == 1 else T.StringType()
@@ -165,9 +180,11 @@ def diagnostic_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write the ten intermediate tables behind the reports; returns where, and the rows per snapshot."""
     objects = read_objects(spark, root)
     snapshots, folder = snapshot_keys(objects), output_folder(spark, "diagnostic-tables")
-    written = [write_snapshots(df, snapshots, f"{folder}/{name}")
-               .select(F.lit(name).alias("table"), *K, "rows", F.lit(f"{folder}/{name}").alias("path"))
-               for name, df in intermediate_tables(objects).items()]
+    written = []
+    for name, df in intermediate_tables(objects).items():
+        write_snapshots(df, snapshots, f"{folder}/{name}")
+        written.append(snapshot_sizes(spark, f"{folder}/{name}")
+                       .select(F.lit(name).alias("table"), *K, "rows", F.lit(f"{folder}/{name}").alias("path")))
     return reduce(DataFrame.unionByName, written)
 
 
@@ -193,27 +210,39 @@ def intermediate_tables(objects: DataFrame) -> dict[str, DataFrame]:
 
 
 def collect_and_analyse(spark: SparkSession, root: str) -> DataFrame:
-    """Collect every device-run, write the reports of each collected controller run, and list the runs.
+    """Collect every device-run, run the analyses of its device type, and list the runs.
 
     ``reports`` counts the reports stored for the run: nine interface and four
-    contract reports for a collected controller, none for other device types or
-    failed runs. An analysis that fails is logged and adds no reports; the other
-    one still runs.
+    contract reports for a collected controller, none for failed runs or for types
+    without an analysis. An analysis that fails is logged and adds no reports; the
+    others still run.
     """
-    responses, folder = read_responses(spark, root), output_folder(spark, "collected")
+    return analyse_collection(read_responses(spark, root), read_devices(spark, root), read_catalog(spark, root),
+                              output_folder(spark, "collected"))
+
+
+def analyse_collection(responses: DataFrame, devices: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
+    """Store the collection and its reports in ``folder``; one row per device-run."""
     status = run_status(responses)
-    store_collection(responses, read_devices(spark, root), read_catalog(spark, root), folder)
-    objects = as_snapshot_objects(read_snapshots(spark, f"{folder}/objects"))
-    analysed = F.col("usable") & (F.col("device_type") == "cisco_apic")
-    runs = status.where(analysed).select(F.col("environment").alias("env"), F.col("run_stamp").alias("batch"))
-    produced = runs.select(*K, F.lit(None).cast("string").alias("report"))
-    for analysis in (run_interface_analysis, run_contract_analysis):
-        try:
-            produced = produced.unionByName(analysis(objects, runs, f"{folder}/reports").select(*K, "report"))
-        except PySparkException:
-            log.exception("%s failed", analysis.__name__)
-    counts = produced.groupBy(F.col("env").alias("environment"), F.col("batch").alias("run_stamp")).agg(
-        F.count("report").alias("reports"))
-    return status.join(counts, ["environment", "run_stamp"], "left").select(
-        *RUN, F.col("usable").alias("collected"),
-        F.when(analysed, F.coalesce("reports", F.lit(0))).otherwise(0).cast("int").alias("reports"))
+    collected = store_collection(responses, devices, catalog, folder)
+    counts = None
+    for device_type, analyses in ANALYSES.items():
+        runs = status.where(F.col("usable") & (F.col("device_type") == device_type)).select(
+            F.col("environment").alias("env"), F.col("run_stamp").alias("batch"))
+        objects = as_snapshot_objects(collected, device_type)
+        for analysis in analyses:
+            try:
+                written = analysis(objects, runs, f"{folder}/reports/{device_type}").select(
+                    F.col("env").alias("environment"), F.col("batch").alias("run_stamp"),
+                    F.lit(device_type).alias("device_type"), "report")
+            except PySparkException:
+                log.exception("%s failed", analysis.__name__)
+                continue
+            counts = written if counts is None else counts.unionByName(written)
+    collected_run = status.withColumnRenamed("usable", "collected")
+    if counts is None:
+        return collected_run.select(*RUN, "collected", F.lit(0).alias("reports"))
+    run = ["environment", "run_stamp", "device_type"]
+    reports = F.when(F.col("collected"), F.coalesce("reports", F.lit(0))).otherwise(0).cast("int").alias("reports")
+    return (collected_run.join(counts.groupBy(*run).agg(F.count("report").alias("reports")), run, "left")
+            .select(*RUN, "collected", reports))

@@ -157,39 +157,20 @@ def state_view(state: DataFrame) -> DataFrame:
                         (F.col("last_batch") == F.col("latest_batch")).alias("present"))
 
 
-def stored_versions(spark: SparkSession, state_path: str) -> list[str]:
-    """Versions (``v=<version>`` folders) present under a stored state table."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    return sorted(n[2:] for n in names if n.startswith("v="))
-
-
-def upsert_snapshots(spark: SparkSession, objects: DataFrame, state_path: str,
-                     version: str) -> str:
-    """Merge snapshot objects into the stored state at ``state_path`` as a new version.
-
-    Parquet files are immutable, so each merge writes ``<state_path>/v=<version>``
-    (versions sort as text) and readers take the newest complete version; the
-    previous version stays intact until the new one is written, so a failed
-    merge leaves a usable table. Returns the folder written.
-    """
-    versions = [v for v in stored_versions(spark, state_path) if v < version]
-    current = (spark.read.parquet(f"{state_path.rstrip('/')}/v={versions[-1]}")
-               if versions else None)
-    merged = merge_snapshot(current, snapshot_objects(objects))
-    target = f"{state_path.rstrip('/')}/v={version}"
-    merged.write.mode("overwrite").parquet(target)
-    return target
-
+def upsert_snapshots(objects: DataFrame, table: str, state: DataFrame | None = None) -> DataFrame:
+    """Merge snapshot objects into the state stored at ``table`` and return the new state.
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The newest version of a stored current-state table, as reported."""
-    versions = stored_versions(spark, state_path)
-    return state_view(spark.read.parquet(f"{state_path.rstrip('/')}/v={versions[-1]}"))
+    ``state`` is what an earlier call returned, None for a new table. The table has a
+    partition per environment, and only those with new snapshots are written again
+    (Spark's dynamic partition overwrite, which puts them in place at the end).
+    """
+    rows = snapshot_objects(objects)
+    if state is not None:
+        state = state.join(rows.select("env").distinct(), "env", "left_semi")
+    merged = merge_snapshot(state, rows)
+    (merged.hint("rebalance", "env").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("env").parquet(table))
+    return objects.sparkSession.read.schema(merged.schema).parquet(table)
 
 
 # -- queries over a data folder -------------------------------------------------
@@ -226,6 +207,4 @@ def latest_snapshot_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge all snapshots into a stored current-state table; returns the state of every object."""
-    table = output_folder(spark, "current-state")
-    upsert_snapshots(spark, read_objects(spark, root), table, "1")
-    return read_state(spark, table)
+    return state_view(upsert_snapshots(read_objects(spark, root), output_folder(spark, "current-state")))

@@ -2,46 +2,53 @@
 
 from __future__ import annotations
 
-from support import data_dir
 from pyspark.errors import AnalysisException
 
 from fabriclens.plans import analysis, history, interfaces
 from fabriclens.sources.objects import read_objects
-from fabriclens.sources.stored import read_snapshots, write_snapshots
+from fabriclens.sources.stored import read_snapshots, snapshot_sizes, write_snapshots
+from support import data_dir
 
-SNAPSHOTS = [("a", "20260101_0100"), ("b", "20260101_0100")]
+SNAPSHOTS = [("a", "20260101_0100"), ("", "20260101_0100")]
 
 
 def test_rerun_replaces_its_snapshots_only(spark, scratch_dir):
-    table, columns = f"{scratch_dir}/t", "env string, batch string, dn string, n int"
+    table = f"{scratch_dir}/t"
     both = spark.createDataFrame(SNAPSHOTS, "env string, batch string")
-    first = spark.createDataFrame([(*SNAPSHOTS[0], "x", 1), (*SNAPSHOTS[1], "y", None)], columns)
-    assert {tuple(r) for r in write_snapshots(first, both, table).collect()} == {(*s, 1) for s in SNAPSHOTS}
-    none = write_snapshots(first.where("false"), both.where("env = 'a'"), table)
-    assert [tuple(r) for r in none.collect()] == [(*SNAPSHOTS[0], 0)]
-    assert [tuple(r) for r in read_snapshots(spark, table).collect()] == [(*SNAPSHOTS[1], "y", None)]
-    write_snapshots(first.where("false"), both, table)
-    empty = read_snapshots(spark, table)
-    assert empty.isEmpty() and dict(empty.dtypes) == dict(first.dtypes)
+    first = spark.createDataFrame([(*SNAPSHOTS[0], "x", 1), (*SNAPSHOTS[1], "y", None)],
+                                  "env string, batch string, dn string, n int")
+    stored = lambda: {tuple(r) for r in read_snapshots(spark, table, first.schema).collect()}
+    sizes = lambda: {tuple(r) for r in snapshot_sizes(spark, table).collect()}
+    write_snapshots(first, both, table)
+    assert stored() == {(*SNAPSHOTS[0], "x", 1), (*SNAPSHOTS[1], "y", None)}
+    write_snapshots(first.where("false"), both.where("env = 'a'"), table)
+    assert stored() == {(*SNAPSHOTS[1], "y", None)}
+    assert sizes() == {(*SNAPSHOTS[0], 0), (*SNAPSHOTS[1], 1)}
+
+
+def test_table_without_snapshots_reads_back_typed(spark, scratch_dir):
+    none = spark.createDataFrame([], "env string, batch string, n int")
+    write_snapshots(none, none, f"{scratch_dir}/t")
+    empty = read_snapshots(spark, f"{scratch_dir}/t", none.schema)
+    assert empty.isEmpty() and empty.schema == none.schema
 
 
 def test_state_merged_step_by_step_equals_one_merge(spark, scratch_dir):
     objects = read_objects(spark, data_dir("odd"))
     batches = [r[0] for r in history.accepted(objects).select("batch").distinct().orderBy("batch").collect()]
-    for version, batch in enumerate([*batches, batches[-1]]):
+    state = None
+    for batch in [*batches, batches[-1]]:
         one = history.accepted(objects).where(history.F.col("batch") == batch)
-        history.upsert_snapshots(spark, one, f"{scratch_dir}/steps", f"{version:04d}")
-    history.upsert_snapshots(spark, objects, f"{scratch_dir}/once", "1")
-    steps, once = ({str(r) for r in history.read_state(spark, f"{scratch_dir}/{name}").collect()}
-                   for name in ("steps", "once"))
+        state = history.upsert_snapshots(one, f"{scratch_dir}/steps", state)
+    once = history.upsert_snapshots(objects, f"{scratch_dir}/once")
+    steps, once = ({str(r) for r in history.state_view(s).collect()} for s in (state, once))
     assert steps == once
 
 
 def test_failing_analysis_leaves_the_other_standing(spark, monkeypatch):
     def fail(*_):
         raise AnalysisException("made up for the test")
-    fail.__name__ = "run_interface_analysis"
-    monkeypatch.setattr(analysis, "run_interface_analysis", fail)
+    monkeypatch.setitem(analysis.ANALYSES, "cisco_apic", [fail, analysis.run_contract_analysis])
     rows = analysis.collect_and_analyse(spark, data_dir("sf0.01")).collect()
     assert {r.reports for r in rows if r.collected and r.device_type == "cisco_apic"} <= {4}
     assert {r.reports for r in rows if not r.collected or r.device_type != "cisco_apic"} == {0}
