@@ -12,10 +12,9 @@ kept as written (``p09`` stays ``p09``); range labels are rebuilt from the
 first two digit groups (``p07-p08`` gives ``p7, p8``; ``P1-2`` gives
 ``P1, P2``) with the first letter of the label.
 
-Expansion is two ``explode(sequence(...))`` generators evaluated in place on
-each partition; no shuffle is involved. A selector outside the naming
-convention is not expanded and is returned by :func:`selector_rejects`
-with its reason.
+A range is first cut into blocks, which are spread over all tasks and there cut into
+numbers. So neither an array nor a task's memory grows with the range. A selector outside the naming convention is not expanded and is
+returned by :func:`selector_rejects` with its reason.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK = 1000
+
 SELECTOR_PATTERN = r"accportprof-lif-(\d+(?:-\d+)?)/hports-([pP]\d+(?:-\w+)?)-typ-range"
 
 
@@ -34,14 +35,34 @@ def _parsed(df: DataFrame, dn_col: str) -> DataFrame:
               .withColumn("_ports", F.when(ports != "", ports)))
 
 
+def _bounds(label: Column) -> tuple[Column, Column]:
+    """First and second number of a range label; null when missing or beyond a long."""
+    digits = F.regexp_extract_all(label, F.lit(r"(\d+)"), 1)
+    return F.get(digits, 0).try_cast("bigint"), F.get(digits, 1).try_cast("bigint")
+
+
 def _reason() -> Column:
-    ports = F.col("_ports")
-    return (F.when(F.col("_nodes").isNull() | ports.isNull(), F.lit("selector_name"))
-            .when(ports.contains("-") & (F.size(_digit_groups(ports)) < 2), F.lit("port_range")))
+    nodes, ports = F.col("_nodes"), F.col("_ports")
 
+    def unbounded(label: Column) -> Column:
+        low, high = _bounds(label)
+        return label.contains("-") & (low.isNull() | high.isNull())
+    return (F.when(nodes.isNull() | ports.isNull(), F.lit("selector_name"))
+            .when(unbounded(ports), F.lit("port_range")).when(unbounded(nodes), F.lit("node_range")))
 
-def _digit_groups(ports: Column) -> Column:
-    return F.regexp_extract_all(ports, F.lit(r"(\d+)"), 1)
+
+def _with_blocks(df: DataFrame, label: str, start: str, rest: str) -> DataFrame:
+    """One row per block of a range label: its first number and how many follow. Other labels give one row with 0."""
+    low, high = (F.when(F.col(label).contains("-"), bound).otherwise(0) for bound in _bounds(F.col(label)))
+    blocks = F.when(F.col("_low") <= F.col("_high"), F.sequence("_low", "_high", F.lit(BLOCK)))
+    return (df.withColumns({"_low": low, "_high": high}).withColumn(start, F.explode(blocks))
+            .withColumn(rest, F.least(F.col("_high") - F.col(start), F.lit(BLOCK - 1))).drop("_low", "_high"))
+
+
+def _with_number(df: DataFrame, label: str, start: str, rest: str, number: str) -> DataFrame:
+    """One row per number of a block, as text; null for a label that is no range."""
+    numbers = df.withColumn(number, F.explode(F.sequence(F.col(start), F.col(start) + F.col(rest))))
+    return numbers.withColumn(number, F.when(F.col(label).contains("-"), F.col(number).cast("string"))).drop(start, rest)
 
 
 def expand_selectors(df: DataFrame, dn_col: str = "dn") -> DataFrame:
@@ -50,41 +71,23 @@ def expand_selectors(df: DataFrame, dn_col: str = "dn") -> DataFrame:
     Rows whose dn does not follow the convention are dropped here (see
     :func:`selector_rejects`). Other columns repeat on every output row.
     """
-    parsed = _parsed(df, dn_col).where(_reason().isNull())
-    nodes, ports = F.col("_nodes"), F.col("_ports")
-    node_lo = F.split(nodes, "-").getItem(0)
-    node_hi = F.coalesce(F.get(F.split(nodes, "-"), 1), node_lo)
-    node_list = F.when(
-        ~nodes.contains("-"), F.array(nodes)
-    ).otherwise(F.transform(
-        F.when(node_lo.cast("bigint") <= node_hi.cast("bigint"),
-               F.sequence(node_lo.cast("bigint"), node_hi.cast("bigint")))
-        .otherwise(F.array().cast("array<bigint>")),
-        lambda n: n.cast("string")))
-    letter = F.substring(ports, 1, 1)
-    port_lo = F.get(_digit_groups(ports), 0).try_cast("bigint")
-    port_hi = F.get(_digit_groups(ports), 1).try_cast("bigint")
-    port_list = F.when(
-        ~ports.contains("-"),
-        F.array(F.struct(ports.alias("p"), F.substr(ports, F.lit(2)).alias("n")))
-    ).otherwise(F.transform(
-        F.when(port_lo <= port_hi, F.sequence(port_lo, port_hi))
-        .otherwise(F.array().cast("array<bigint>")),
-        lambda n: F.struct(F.concat(letter, n.cast("string")).alias("p"),
-                           n.cast("string").alias("n"))))
-    return (parsed
-            .withColumn("_nodeid", F.explode(node_list))
-            .withColumn("_port", F.explode(port_list))
-            .withColumn("_intf_p", F.col("_port.p"))
-            .withColumn("_intf_n", F.col("_port.n"))
-            .drop("_nodes", "_ports", "_port"))
+    node, port = ("_nodes", "_node_start", "_node_rest"), ("_ports", "_port_start", "_port_rest")
+    blocks = _with_blocks(_with_blocks(_parsed(df, dn_col).where(_reason().isNull()), *node), *port)
+    # Spark holds all rows that one row generates within a stage, so the numbers get a stage of their own.
+    spread = blocks.repartition(dn_col, "_node_start", "_port_start")
+    number = F.coalesce("_port", F.substr("_ports", F.lit(2)))
+    return (_with_number(_with_number(spread, *node, "_node"), *port, "_port")
+            .withColumns({"_nodeid": F.coalesce("_node", "_nodes"),
+                          "_intf_p": F.concat(F.substring("_ports", 1, 1), number), "_intf_n": number})
+            .drop("_nodes", "_ports", "_node", "_port"))
 
 
 def selector_rejects(df: DataFrame, dn_col: str = "dn") -> DataFrame:
     """Selectors that cannot be expanded, with ``reason``.
 
     ``selector_name``: the dn lacks ``accportprof-lif-NODES/hports-PORTS-typ-range``;
-    ``port_range``: a port range without a second number.
+    ``port_range``: a port range without a second number; ``node_range`` or
+    ``port_range``: a number in a range that is beyond a 64-bit integer.
     """
     parsed = _parsed(df, dn_col)
     return (parsed.withColumn("reason", _reason())

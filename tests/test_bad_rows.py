@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from fabriclens.operators import ranges
 from fabriclens.plans import collection, quality
 from fabriclens.sources import responses
 from fabriclens.sources.objects import OBJECTS_SCHEMA
@@ -36,3 +37,16 @@ def test_bodies_with_trailing_text_or_bare_elements(spark):
     assert [tuple(r)[1:] for r in checked.orderBy("response_id").collect()] == [
         ("ok", 0), ("malformed", None), ("foreign_element", 2), ("no_envelope", None),
         ("malformed", None), ("malformed", None)]
+
+
+def test_port_ranges_of_any_length_expand(spark):
+    names = ["101-102/hports-p07-p08", "101/hports-p09", "7-5/hports-p1", "1/hports-P1-30000000",
+             "1/hports-p1-x", f"1-{10**30}/hports-p1", "9"]
+    rows = spark.createDataFrame([(f"uni/infra/accportprof-lif-{n}-typ-range",) for n in names], "dn string")
+    expanded = ranges.expand_selectors(rows)
+    short = expanded.where("dn not like '%30000000%'").select("_nodeid", "_intf_p", "_intf_n").collect()
+    assert sorted(map(tuple, short)) == [("101", "p09", "09"), *(("101", f"p{k}", str(k)) for k in (7, 8)),
+                                         *(("102", f"p{k}", str(k)) for k in (7, 8))]
+    long = expanded.where("dn like '%30000000%'").selectExpr("count(*)", "sum(_intf_n)", "max(_intf_p)").first()
+    assert tuple(long) == (30_000_000, 30_000_000 * 30_000_001 // 2, "P9999999")
+    assert sorted(r.reason for r in ranges.selector_rejects(rows).collect()) == ["node_range", "port_range", "selector_name"]
