@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the collection reports, used by the tests."""
 
-from fabriclens.sources.responses_sql import ENVELOPES_CTE
+from fabriclens.sources.responses_sql import (ENVELOPES_CTE, FLATTEN_IMDATA_SQL, FLATTEN_ITEMS_SQL,
+                                              FLATTEN_KEYED_SQL, FLATTEN_TENANT_SQL)
 
 COLLECTION_STATUS_SQL = f"""
 WITH {ENVELOPES_CTE}
@@ -75,3 +76,25 @@ SELECT environment AS env, run_stamp AS batch, device_type, class_key, position,
        END AS attributes
 FROM m
 """
+
+DROP_LIST_CHECK_SQL = f"""
+WITH flat AS (
+  SELECT response_id, class_key, map_keys(attributes) AS names FROM ({FLATTEN_IMDATA_SQL})
+  UNION ALL SELECT response_id, class_key, map_keys(fields) FROM ({FLATTEN_ITEMS_SQL})
+  UNION ALL SELECT response_id, class_key, map_keys(fields) FROM ({FLATTEN_KEYED_SQL})
+  UNION ALL SELECT response_id, class_key, map_keys(fields) FROM ({FLATTEN_TENANT_SQL})
+),
+o AS (
+  SELECT d.catalog, flat.class_key AS key, names
+  FROM flat JOIN (SELECT DISTINCT response_id, environment, trim(device_ip) AS ip FROM api_responses) r USING (response_id)
+  JOIN (SELECT DISTINCT environment, trim(ip) AS ip, tables AS catalog FROM fabric_devices) d USING (environment, ip)
+),
+listed AS (
+  SELECT catalog, key, property, coalesce(bool_or(remove_properties_flag = 1), false) AS active
+  FROM (SELECT *, unnest(remove_properties) AS property FROM class_catalog) WHERE property IS NOT NULL GROUP BY ALL
+)
+SELECT l.catalog, l.key, property, active, count(o.catalog) AS objects,
+       count(*) FILTER (WHERE list_contains(names, property)) AS carriers,
+       count(o.catalog) > 0 AND count(*) FILTER (WHERE list_contains(names, property)) = 0 AS unknown
+FROM listed l LEFT JOIN o ON o.catalog = l.catalog AND o.key = l.key GROUP BY l.catalog, l.key, property, active
+"""

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from fabriclens.functions import dn as D
 from fabriclens.functions.cidr import address_bits, network_bits, settled, with_network
+from fabriclens.operators.history import batch_steps
 from fabriclens.plans.contracts import bridge_domain_relations
-from fabriclens.sources.objects import K, class_table, read_objects
+from fabriclens.sources.objects import K, accepted, class_table, read_objects
 
 
 def build_subnet_networks(objects: DataFrame) -> DataFrame:
@@ -107,6 +108,26 @@ def build_endpoint_subnet_match(objects: DataFrame, networks: DataFrame) -> Data
     return joined.select(*K, "dn", "ip", "epg", "subnet", "owner", own.alias("own"))
 
 
+def build_address_space_usage(objects: DataFrame) -> DataFrame:
+    """Per configured network: owners, distinct endpoint addresses, the share in use, and use in the snapshot before.
+
+    An address counts in its most specific network only. Addresses are compared in
+    their canonical form, and made distinct before they are counted.
+    """
+    networks = build_subnet_networks(objects)
+    matched = build_endpoint_subnet_match(objects, networks).where("subnet is not null")
+    used = (with_network(matched, "ip", "address").select(*K, "subnet", "address").distinct()
+            .groupBy(*K, "subnet").agg(F.count(F.lit(1)).alias("used")))
+    owners = (networks.where("valid").select(*K, "subnet", "family", "owner").distinct()
+              .groupBy(*K, "subnet", "family").agg(F.count(F.lit(1)).alias("owners")))
+    now = owners.join(used, [*K, "subnet"], "left").withColumn("used", F.coalesce("used", F.lit(0)))
+    steps = batch_steps(accepted(objects))
+    before = now.select("env", F.col("batch").alias("prev_batch"), "subnet", F.col("used").alias("prev_used"))
+    free_bits = F.when(F.col("family") == "ipv4", 32).otherwise(128) - F.substring_index("subnet", "/", -1).cast("int")
+    return (now.join(steps, K, "left").join(before, ["env", "prev_batch", "subnet"], "left")
+            .select(*K, "subnet", "owners", "used", (F.col("used") / F.pow(F.lit(2.0), free_bits)).alias("share"), "prev_used"))
+
+
 # -- queries over a data folder -------------------------------------------------
 
 def subnet_networks(spark: SparkSession, root: str) -> DataFrame:
@@ -123,3 +144,8 @@ def endpoint_subnet_match(spark: SparkSession, root: str) -> DataFrame:
     """Longest-prefix network of every learned endpoint address."""
     objects = read_objects(spark, root)
     return build_endpoint_subnet_match(objects, build_subnet_networks(objects))
+
+
+def address_space_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How full each configured network is, now and in the snapshot before."""
+    return build_address_space_usage(read_objects(spark, root))

@@ -99,3 +99,27 @@ FROM eps e
 LEFT JOIN best b ON b.env = e.env AND b.batch = e.batch AND b.dn = e.dn
 LEFT JOIN bd ON bd.env = e.env AND bd.batch = e.batch AND bd.epg = e.epg
 """
+
+ADDRESS_SPACE_USAGE_SQL = f"""
+WITH m AS ({ENDPOINT_SUBNET_MATCH_SQL}),
+sn AS (SELECT * FROM ({SUBNET_NETWORKS_SQL}) WHERE valid),
+{networks_cte('m', 'ip')},
+used AS (
+  SELECT env, batch, m.subnet, count(DISTINCT nets.subnet) AS used
+  FROM m JOIN nets ON nets.gateway = m.ip WHERE m.subnet IS NOT NULL GROUP BY ALL
+),
+{OBJECTS_CTE},
+steps AS (
+  SELECT env, batch, lag(batch) OVER (PARTITION BY env ORDER BY batch) AS prev_batch
+  FROM (SELECT DISTINCT env, batch FROM objects)
+),
+now AS (
+  SELECT env, batch, prev_batch, sn.subnet, any_value(family) AS family, count(DISTINCT owner) AS owners,
+         coalesce(any_value(used), 0) AS used
+  FROM sn JOIN steps USING (env, batch) LEFT JOIN used USING (env, batch, subnet) GROUP BY env, batch, prev_batch, sn.subnet
+)
+SELECT a.env, a.batch, a.subnet, a.owners, a.used,
+       a.used / pow(2.0::DOUBLE, CASE WHEN a.family = 'ipv4' THEN 32 ELSE 128 END - split_part(a.subnet, '/', 2)::INTEGER) AS share,
+       b.used AS prev_used
+FROM now a LEFT JOIN now b ON b.env = a.env AND b.batch = a.prev_batch AND b.subnet = a.subnet
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabriclens.functions.values import blank_to_null
 from fabriclens.sources.inventory import read_catalog
 from fabriclens.sources.objects import (ATTRIBUTE_MAP, K, SNAPSHOT_PATTERN, accepted,
                                         read_objects, snapshot_batch, snapshot_env,
@@ -94,6 +95,47 @@ def prune_by_catalog(objects: DataFrame, catalog: DataFrame,
     return rows.select(*K, "class_name", "dn", pruned.alias("attributes"))
 
 
+#: Relations by class: the attribute that names the target, and the target's class.
+RELATIONS = {
+    "fvRsBd": ("tDn", "fvBD"),
+    "fvRsCons": ("tDn", "vzBrCP"),
+    "fvRsProv": ("tDn", "vzBrCP"),
+    "vlanCktEp": ("epgDn", "fvAEPg"),
+    "infraRsAccBaseGrp": ("tDn", "infraAccBndlGrp"),
+    "fvRsPathAtt": ("tDn", "l1PhysIf"),
+    "fvCEp": ("fabricPathDn", "l1PhysIf"),
+}
+BUNDLE_GROUP = "uni/infra/funcprof/accbundle-"
+PORT_PATH = r"^(topology/pod-\d+)/paths-(\d+)/pathep-\[(.*)\]\z"
+
+
+def build_broken_references(objects: DataFrame) -> DataFrame:
+    """Relations whose target is blank, or no object of the same snapshot.
+
+    A path to a single port stands for that port. Bundles and other groups are no
+    objects of the target class, so such targets are not judged.
+    """
+    parsed = F.from_json("attributes", "tDn string, epgDn string, fabricPathDn string")
+    related = snapshot_objects(objects, list(RELATIONS)).withColumn("_a", parsed)
+    target, target_class = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name, (attribute, other) in RELATIONS.items():
+        is_this = F.col("class_name") == name
+        target = F.when(is_this, blank_to_null(F.col("_a")[attribute])).otherwise(target)
+        target_class = F.when(is_this, F.lit(other)).otherwise(target_class)
+    related = related.select(*K, "class_name", "dn", target.alias("target"), target_class.alias("target_class"))
+    value = F.col("target")
+    target_dn = (F.when(F.col("target_class") == "l1PhysIf", F.when(
+                     value.rlike(PORT_PATH), F.regexp_replace(value, PORT_PATH, r"$1/node-$2/sys/phys-[$3]")))
+                 .when(F.col("target_class") == "infraAccBndlGrp", F.when(value.startswith(BUNDLE_GROUP), value))
+                 .otherwise(value))
+    judged = related.withColumn("target_dn", target_dn).where("target is null or target_dn is not null")
+    targets = accepted(objects.where(F.col("class_name").isin(*{other for _, other in RELATIONS.values()}))).select(
+        *K, F.col("class_name").alias("target_class"), F.col("dn").alias("target_dn")).distinct()
+    broken = judged.join(targets, [*K, "target_class", "target_dn"], "left_anti")
+    return broken.select(*K, "class_name", "dn", "target",
+                         F.when(value.isNull(), "blank").otherwise("missing").alias("status"))
+
+
 # -- queries over a data folder -------------------------------------------------
 
 def snapshot_discovery(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +167,8 @@ def drop_properties(spark: SparkSession, root: str,
                     catalog: str = "fabric_classes.json") -> DataFrame:
     """Stored controller objects pruned by the controller catalog's drop lists."""
     return prune_by_catalog(read_objects(spark, root), read_catalog(spark, root), catalog)
+
+
+def broken_references(spark: SparkSession, root: str) -> DataFrame:
+    """Relations that point nowhere."""
+    return build_broken_references(read_objects(spark, root))

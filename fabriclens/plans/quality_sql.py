@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the data-quality checks, used by the tests."""
 
-from fabriclens.plans.snapshot_sql import OBJECTS_CTE, SNAPSHOT_RE
+from fabriclens.plans.snapshot_sql import OBJECTS_CTE, SNAPSHOT_RE, attr
 
 SNAPSHOT_DISCOVERY_SQL = f"""
 SELECT snapshot, regexp_matches(snapshot, '{SNAPSHOT_RE}') AS accepted,
@@ -57,3 +57,28 @@ SELECT env, batch, class_name, dn,
        ELSE map_from_entries(list_filter(map_entries(a), lambda x: NOT list_contains(drop, x.key))) END AS attributes
 FROM m
 """
+
+BROKEN_REFERENCES_SQL = rf"""
+WITH {OBJECTS_CTE},
+rel AS (
+  SELECT env, batch, class_name, dn,
+    CASE WHEN class_name = 'vlanCktEp' THEN {attr('epgDn')} WHEN class_name = 'fvCEp' THEN {attr('fabricPathDn')}
+         ELSE {attr('tDn')} END AS target,
+    CASE class_name WHEN 'fvRsBd' THEN 'fvBD' WHEN 'vlanCktEp' THEN 'fvAEPg' WHEN 'infraRsAccBaseGrp' THEN 'infraAccBndlGrp'
+         WHEN 'fvRsCons' THEN 'vzBrCP' WHEN 'fvRsProv' THEN 'vzBrCP' ELSE 'l1PhysIf' END AS target_class
+  FROM objects
+  WHERE class_name IN ('fvRsBd', 'fvRsCons', 'fvRsProv', 'vlanCktEp', 'infraRsAccBaseGrp', 'fvRsPathAtt', 'fvCEp')
+),
+aimed AS (
+  SELECT *, CASE WHEN target_class = 'l1PhysIf' THEN regexp_replace(target,
+      '^(topology/pod-[0-9]+)/paths-([0-9]+)/pathep-\[(.*)\]$', '\1/node-\2/sys/phys-[\3]') ELSE target END AS target_dn
+  FROM rel
+  WHERE target IS NULL
+     OR CASE target_class WHEN 'l1PhysIf' THEN regexp_matches(target, '^topology/pod-[0-9]+/paths-[0-9]+/pathep-\[.*\]$')
+                          WHEN 'infraAccBndlGrp' THEN starts_with(target, 'uni/infra/funcprof/accbundle-') ELSE true END
+)
+SELECT env, batch, class_name, dn, target, CASE WHEN target IS NULL THEN 'blank' ELSE 'missing' END AS status
+FROM aimed a
+WHERE NOT EXISTS (SELECT 1 FROM objects o WHERE o.env = a.env AND o.batch = a.batch
+                  AND o.class_name = a.target_class AND o.dn = a.target_dn)
+"""
