@@ -9,15 +9,19 @@ multiplied. Paths far below the best one are not main text by themselves.
 The other paths show where the article is: every block inside the element around
 them is kept, so short list items, table cells and headings stay. Elements that
 say what they are, such as menus, footers, adverts and comment sections, never
-take part.
+take part. A name may say so in one of its words, as in ``related-posts``; names of
+elements around the article, as in ``content-sidebar-wrap``, are told apart by what
+they hold. Sections inside the article that consist of links are left out too.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +42,18 @@ SIDE_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar side-bar footer header comment comments "
     "comment-list disqus_thread share social related newsletter subscribe popup modal pagination "
     "contentinfo complementary search".split())
+#: Words that tell the same as part of a longer name. A header may be the article's own.
+SIDE_WORDS = SIDE_NAMES - {"header"} | {"widget", "widgets", "disqus", "outbrain", "taboola"}
+#: An element with such a name is no side element if it has a top heading or this share of the text.
+MOST_SHARE = 0.9
+#: Share of link text from which a section is a list of links to elsewhere.
+LINK_SHARE = 0.8
+SECTION_TAGS = frozenset("div section".split())
 #: Elements that can hold a whole article, and those of them that always do.
 HOLDING_TAGS = frozenset("html body main article div".split())
 ARTICLE_TAGS = frozenset("main article".split())
+#: Elements whose names describe the page or article as a whole.
+WHOLE_TAGS = frozenset("html body main article".split())
 #: An opening tag ends open elements of these kinds, as their end tags may be left out.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -52,20 +65,33 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)"""
     r"""|<[a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
 
-def text_blocks(html: str) -> list[tuple[Elements, str]]:
-    """The page's blocks in order as elements and text, without elements that hold no main text."""
-    blocks: list[tuple[Elements, str]] = []
+class Block(NamedTuple):
+    """A block of text, the elements around it, and how much of the text stands in links."""
+
+    elements: Elements
+    text: str
+    linked: int
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The page's blocks in order, without elements that hold no main text."""
+    blocks: list[Block] = []
     stack: list[tuple[str, bool, int]] = []
     parts: list[str] = []
+    linked = 0
+    doubtful: set[int] = set()
 
     def flush() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((tuple((tag, at) for tag, _, at in stack if tag not in INLINE_TAGS), text))
+            blocks.append(Block(tuple((tag, at) for tag, _, at in stack if tag not in INLINE_TAGS), text, linked))
         parts.clear()
+        linked = 0
 
     def close(at: int) -> None:
         flush()
@@ -79,6 +105,8 @@ def text_blocks(html: str) -> list[tuple[Elements, str]]:
             if html[token.start()] != "<" or token[0] == "<":
                 if not (stack and stack[-1][1]):
                     parts.append(token[0])
+                    if any(tag == "a" for tag, *_ in stack):
+                        linked += len(token[0].strip())
             continue
         tag = token[2].lower()
         if token[1]:
@@ -110,17 +138,40 @@ def text_blocks(html: str) -> list[tuple[Elements, str]]:
                 break
         if tag not in VOID_TAGS:
             stack.append((tag, bool(stack and stack[-1][1]) or _is_side(tag, token[3], stack), token.start()))
+            if token[3] and tag not in WHOLE_TAGS and _names_side(token[3]):
+                doubtful.add(token.start())
     flush()
-    return blocks
+    return _without_sides(blocks, doubtful) if doubtful else blocks
+
+
+def _without_sides(blocks: list[Block], doubtful: set[int]) -> list[Block]:
+    """Leave out blocks in elements whose names have a side word, unless the article is in there too."""
+    size: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        for _, at in block.elements:
+            if at in doubtful:
+                size[at] += len(block.text)
+                if block.elements[-1][0] == "h1":
+                    size[at] = sys.maxsize // 2
+    most = MOST_SHARE * sum(len(block.text) for block in blocks)
+    sides = {at for at, chars in size.items() if chars <= most}
+    return [block for block in blocks if not any(at in sides for _, at in block.elements)]
 
 
 def _is_side(tag: str, attributes: str, stack: list[tuple[str, bool, int]]) -> bool:
     if tag in SIDE_TAGS:
         return tag != "header" or all(t != "article" for t, *_ in stack)
-    if not attributes or tag in ("html", "body", "main", "article"):
+    if not attributes or tag in WHOLE_TAGS:
         return False
-    return any(name in SIDE_NAMES for m in _NAMES.finditer(attributes)
-               for name in (m[1] or m[2] or m[3] or "").lower().split())
+    return any(name.lower() in SIDE_NAMES for name in _names(attributes))
+
+
+def _names(attributes: str) -> list[str]:
+    return [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+
+
+def _names_side(attributes: str) -> bool:
+    return any(word.lower() in SIDE_WORDS for name in _names(attributes) for word in _WORDS.findall(name))
 
 
 def _smooth(values: list[float]) -> list[float]:
@@ -147,7 +198,7 @@ def main_text(html: str | None) -> str:
     found = text_blocks(html or "")
     if not found:
         return ""
-    blocks = [("/".join(tag for tag, _ in elements), text) for elements, text in found]
+    blocks = [("/".join(tag for tag, _ in elements), text) for elements, text, _ in found]
     sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])
     for path, text in blocks:
         total = sums[path]
@@ -162,9 +213,22 @@ def main_text(html: str | None) -> str:
     least = LEAST_SHARE * max(best.values())
     own = {path: length * mark / count ** 2 for path, (count, length, mark) in sums.items()}
     enough = LEAST_SHARE * max(own.values())
-    article = _article([elements for (elements, _), (path, _) in zip(found, blocks) if own[path] >= enough])
-    return "\n".join(text for (elements, _), (path, text) in zip(found, blocks)
-                     if best[path] >= least or elements[:len(article)] == article)
+    article = _article([block.elements for block, (path, _) in zip(found, blocks) if own[path] >= enough])
+    kept = [block for block, (path, _) in zip(found, blocks)
+            if best[path] >= least or block.elements[:len(article)] == article]
+    return "\n".join(block.text for block in _without_link_sections(kept, len(article)))
+
+
+def _without_link_sections(blocks: list[Block], depth: int) -> list[Block]:
+    """Leave out sections right below the article's element whose text stands in links."""
+    chars: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
+    for block in blocks:
+        for section in block.elements[depth:depth + 1]:
+            chars[section][0] += len(block.text)
+            chars[section][1] += block.linked
+    links = {section for section, (size, linked) in chars.items()
+             if section[0] in SECTION_TAGS and linked >= LINK_SHARE * size}
+    return [block for block in blocks if not links.intersection(block.elements[depth:depth + 1])]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

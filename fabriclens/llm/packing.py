@@ -44,12 +44,18 @@ class RunTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit numbers."""
+        """The text's token ids as little-endian unsigned 32-bit numbers.
+
+        A special token's string in the text gives that token, as the library has it.
+        """
+        if any(token in text for token in self.special):
+            # Such a token also splits the white space before it, so the text is encoded whole.
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.known) > CACHED_RUNS:
             self.known, self.before = {}, self.known
         runs = _RUNS.findall(text)

@@ -220,9 +220,10 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
 
     ``docs`` must give its rows in the same order whenever it is read, as stored tables do.
     """
-    extra = staged(group_similar(docs).where("extra").select(F.col("row").alias("_row")), "similar-rows")
-    return (docs.withColumn("_row", F.monotonically_increasing_id())
-            .join(extra, "_row", "left_anti").drop("_row"))
+    extra = staged(group_similar(docs).where("extra").select("row"), "similar-rows")
+    # The documents stand in a column of their own, so that none of theirs can clash.
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    return numbered.join(extra, "row", "left_anti").select("doc.*")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,8 @@ from fabriclens.llm.staging import new_folder, staged
 GZIP_MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 8 << 20
 READ_BYTES = 1 << 20
+#: Beyond so many ranges, a task reads several.
+MOST_TASKS = 10_000
 RECORD_TYPE = ("page_id bigint, url string, record_type string, refers_to bigint, "
                "payload_bytes bigint, payload_digest string, payload binary")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -159,7 +161,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     """
     ranges = archives.where("bytes > 0").select("path", "bytes", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
-    ranges = ranges.repartition("path", "start").select(
+    # With a number given, Spark doesn't merge these tiny rows into one task.
+    tasks = max(1, min(ranges.count(), MOST_TASKS))
+    ranges = ranges.repartition(tasks).select(
         "path", "start", F.least(F.col("start") + range_bytes, "bytes").alias("end"))
     names = [field.split()[0] for field in RECORD_TYPE.split(", ")]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]

@@ -127,7 +127,6 @@ def test_short_benchmark_items_are_found_inside_documents(spark, documents):
 def test_packing_keeps_every_token_once(documents):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(packing.tokenizer_path())
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(documents, packing.tokenizer_path()).collect()
     expected = Counter()
     for i, text in rows_of(documents):
@@ -147,10 +146,11 @@ def test_packing_keeps_every_token_once(documents):
         assert ends <= 1024
 
 
-@pytest.mark.parametrize("text", ["a\n\nb  c\t d", "  x", "\x1ca b", "é  é", " \n", "<|endoftext|> hi", "x\u0085y  \u0085 z"])
+@pytest.mark.parametrize("text", ["a\n\nb  c\t d", "  x", "\x1ca b", "é  é", " \n", "<|endoftext|> hi", "a  <|endoftext|>\n b", "x\u0085y  \u0085 z"])
 def test_runs_give_the_ids_of_the_whole_text(text):
+    from tokenizers import Tokenizer
     runs = packing.run_tokenizer(packing.tokenizer_path())
-    whole = runs.tokenizer.encode(text, add_special_tokens=False).ids
+    whole = Tokenizer.from_file(packing.tokenizer_path()).encode(text, add_special_tokens=False).ids
     assert np.frombuffer(runs.ids(text), "<u4").tolist() == whole
 
 
@@ -187,6 +187,37 @@ def test_lattice_sums_all_segmentations():
         assert np.exp(lattice.log_probability(word.encode())) == pytest.approx(total("▁" + word))
 
 
+def test_texts_score_as_the_sum_over_all_segmentations(spark):
+    path = packing.tokenizer_path("piece_bpe_32k.model")
+    texts = ["the cat sat on the mat", "a cat and the hat", "new words here", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    learned = F.col("doc_id") < 2
+    p = np.exp(subword_model.fit_pieces(subword_model.count_words(docs, learned), path))
+    pieces, _ = subword_model.vocabulary(path)
+
+    def total(word):
+        return sum(p[pieces[word[:k]]] * (total(word[k:]) if k < len(word) else 1)
+                   for k in range(1, len(word) + 1) if word[:k] in pieces)
+    # The two texts learned from have 11 words and two ends.
+    end = (2 + 1) / (13 + 2)
+    for row in subword_model.score_texts(docs, learned, path).collect():
+        words = (texts[row.doc_id] or "").split()
+        expected = sum(np.log10((1 - end) * total("▁" + word)) for word in words) + np.log10(end)
+        assert row.score == pytest.approx(expected, rel=1e-6)
+
+
+def test_votes_come_from_the_nearest_texts():
+    rng = np.random.default_rng(3)
+    unit = lambda n: (lambda v: v / np.linalg.norm(v, axis=1, keepdims=True))(rng.normal(size=(n, 8)))
+    vectors, labelled, labels = unit(50), unit(200), rng.integers(0, 2, 200).astype(float)
+    expected = []
+    for vector in vectors:
+        near = sorted(((float(vector @ other), label) for other, label in zip(labelled, labels)), reverse=True)[:7]
+        weights = [max(cosine, 1e-6) ** 8 for cosine, _ in near]
+        expected.append(sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights))
+    assert neighbour_quality.vote(vectors, labelled, labels, 7) == pytest.approx(expected)
+
+
 def test_quality_votes_tell_held_out_junk_from_prose(spark):
     rng = np.random.default_rng(1)
     word = lambda: "".join(rng.choice(list("aeiourstln"), rng.integers(2, 8)))
@@ -221,4 +252,6 @@ def test_empty_tables(spark, documents):
     assert host_rules.judge_documents(none).isEmpty()
     assert decontaminate.find_items(documents, benchmark).isEmpty()
     assert packing.pack_documents(none, packing.tokenizer_path()).isEmpty()
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    assert neighbour_quality.score_quality(none, labels, F.lit(True)).isEmpty()
     assert subword_model.score_texts(none, F.lit(True), packing.tokenizer_path("piece_bpe_32k.model")).isEmpty()

@@ -39,6 +39,32 @@ def test_main_text_keeps_lists_and_tables_between_headings(holder):
     assert main_text.main_text(page).split("\n") == expected
 
 
+PROSE = "A paragraph goes on, and on, with marks. " * 8
+
+
+@pytest.mark.parametrize("page", [
+    "<main><article>{}</article><div class='comments-area'><p>Nice post, thank you, really. " + PROSE * 4 + "</p></div></main>",
+    "<article>{}<div class='relatedPosts'><ul><li>Other one<li>Other two</ul></div><div class='ad-slot'><p>Buy this.</div></article>",
+    "<div><div class='content'>{}</div><div class='widget-area'><p>About me, the writer, hello.</p></div></div>",
+    "<article>{}<div class='x1'><p><a href='/1'>One more story</a></p><p><a href='/2'>Another</a></p></div></article>",
+    "<div class='content-sidebar-wrap'><div class='entry'>{}</div></div>"])
+def test_main_text_leaves_out_side_blocks_in_and_beside_the_article(page):
+    article = f"<h1>Title</h1><p>{PROSE}</p><ul><li>first<li><a href='/s'>source</a></ul><table><tr><td>1 cm</table><p>{PROSE}</p>"
+    expected = ["Title", PROSE.strip(), "first", "source", "1 cm", PROSE.strip()]
+    assert main_text.main_text(f"<body>{page.format(article)}</body>").split("\n") == expected
+
+
+def test_no_pages(spark):
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert main_text.extract_main_text(none).isEmpty()
+    assert warc.read_archives(warc.write_archives(none, staging.new_folder(spark, "test-warc"))).isEmpty()
+
+
+def test_archive_ranges_are_spread_over_tasks(spark):
+    archives = spark.createDataFrame([("file:/none", 1000), ("file:/none2", 500)], "path string, bytes bigint")
+    assert warc.read_archives(archives, range_bytes=100).rdd.getNumPartitions() == 15
+
+
 def test_archives_read_back_whatever_the_ranges(spark):
     rows = [(i, f"http://h/{i}", f"<p>{i % 40} é</p>" * (1 + i % 40)) for i in range(200)]
     rows += [(300, "u", None), (301, None, ""), (7, "again", rows[7][2]), (None, "n", "alone")]
