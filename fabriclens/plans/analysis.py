@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fabriclens.functions.names import merged_name, source_name_parts
 from fabriclens.plans import contracts, interfaces
 from fabriclens.plans.collection import RUN, as_snapshot_objects, run_status, store_collection
 from fabriclens.sources.inventory import read_catalog, read_devices
@@ -117,6 +118,23 @@ def merge_report_sets(sets: Mapping[str, Mapping[str, DataFrame]]) -> dict[str,
     return merged
 
 
+def write_merged_sets(sets: Mapping[str, Mapping[str, DataFrame]], stamp: str, folder: str) -> str:
+    """Stack report sets, given by the names of their sources, and write them as one set; returns its folder.
+
+    Each row is tagged with the environment that its source is named after. Sources of
+    one environment are stacked one after the other.
+    """
+    merged = f"{folder}/{merged_name(list(sets), stamp)}"
+    by_env: dict[str, dict[str, DataFrame]] = {}
+    for source, reports in sets.items():
+        own = by_env.setdefault(source_name_parts(source).env, {})
+        for name, report in reports.items():
+            own[name] = own[name].unionByName(report, allowMissingColumns=True) if name in own else report
+    for name, report in merge_report_sets(by_env).items():
+        report.write.parquet(f"{merged}/{name}")
+    return merged
+
+
 def latest_batches(objects: DataFrame, classes: list[str]) -> DataFrame:
     """``env, batch``: the greatest batch of each environment holding any of ``classes``."""
     rows = accepted(objects.where(F.col("class_name").isin(classes)).select("snapshot"))

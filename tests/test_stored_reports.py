@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 
+from fabriclens.functions.names import orchestrator_table
 from fabriclens.plans import analysis, history, interfaces
 from fabriclens.sources.objects import read_objects
 from fabriclens.sources.stored import read_snapshots, snapshot_sizes, write_snapshots
@@ -57,3 +58,19 @@ def test_failing_analysis_leaves_the_other_standing(spark, monkeypatch):
 def test_reports_come_in_order(spark):
     rows = interfaces.path_vlans(spark, data_dir("sf0.001")).collect()
     assert [r.tDn for r in rows] == sorted(r.tDn for r in rows)
+
+
+def test_merged_set_is_named_and_tagged_by_its_sources(spark, scratch_dir):
+    nodes = lambda name: {"nodes": spark.createDataFrame([(name,)], "name string")}
+    sets = {"ciscoapic_dc1_interface_20260101_0100": nodes("x"), "ciscoapic_dc2_interface_20260101_0103": nodes("y"),
+            "ciscoapic_dc2_interface_20260201_0103": nodes("z"), "byhand": nodes("w")}
+    folder = analysis.write_merged_sets(sets, "20260301_0100", scratch_dir)
+    assert folder == f"{scratch_dir}/ciscoapic_merged_interface_20260301_0100"
+    rows = {tuple(r) for r in spark.read.parquet(f"{folder}/nodes").collect()}
+    assert rows == {("dc1", "x"), ("dc2", "y"), ("dc2", "z"), ("", "w")}
+
+
+def test_orchestrator_tables_are_named_after_their_path(spark):
+    rows = spark.createDataFrame([("schemas/list", None), ("policy-states", "t-a1")], "uri string, tenant string")
+    names = rows.select(orchestrator_table(rows.uri, rows.tenant)).collect()
+    assert [r[0] for r in names] == ["schemas_list", "policy-states_t-a1"]
