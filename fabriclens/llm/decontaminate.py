@@ -9,7 +9,8 @@ item is signed with that many of its smallest shingle hashes, its MinHash
 values. The length exceeds the shingles that any item of the partition may
 lack, so a document that contains the item must have one of them: the search
 misses nothing. Documents only look up hashes small enough to be in some
-signature. What is found is verified on the full shingle sets.
+signature. Only for the pairs found this way are the full shingle sets compared,
+as rows of one shingle each, so that the work grows with the length of a text.
 
 Items of fewer than five words are looked up among the documents' runs of as many words.
 """
@@ -25,8 +26,6 @@ from fabriclens.llm.staging import staged
 from fabriclens.llm.text_columns import with_shingles, word_array
 
 LEAST_CONTAINED_PERCENT = 80
-#: Signed items that are broadcast at a time; larger benchmarks take several passes.
-ITEMS_PER_PASS = 20_000
 
 
 def sign_items(benchmark: DataFrame) -> DataFrame:
@@ -58,24 +57,30 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id, item_id, n_shingles`` (of the item), ``n_shared`` and
     ``containment``.
     """
-    items = staged(sign_items(benchmark).distinct(), "signed-items")
-    size = items.agg(F.count(F.lit(1)), F.max(F.array_max("signature"))).first()
-    passes, highest = max(1, -(-size[0] // ITEMS_PER_PASS)), size[1]
-    own = with_shingles(docs.select("doc_id", "text"), F.lower("text"), "own").drop("text")
-    looked_up = own.select("doc_id", "own", F.explode(F.filter(
+    # Within structs, nulls equal each other, so rows without an id take part in the joins.
+    items = staged(sign_items(benchmark).distinct().select(
+        F.struct("item_id", F.xxhash64("shingles").alias("key")).alias("item"), "shingles", "signature"), "signed-items")
+    signed = staged(items.select("item", F.explode("signature").alias("value")), "item-signatures")
+    highest = signed.agg(F.max("value")).first()[0]
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("key")).alias("doc"), "text")
+    looked_up = with_shingles(texts, F.lower("text"), "own").select("doc", F.explode(F.filter(
         "own", lambda h: h <= F.lit(highest).cast("bigint"))).alias("value"))
-
-    def one_pass(k: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(passes)) == k)
-        return (looked_up.join(F.broadcast(part.withColumn("value", F.explode("signature"))), "value")
-                .select("doc_id", "item_id", F.size("shingles").alias("n_shingles"),
-                        F.size(F.array_intersect("shingles", "own")).alias("n_shared"))
-                .where(100 * F.col("n_shared") >= LEAST_CONTAINED_PERCENT * F.col("n_shingles")))
+    # Stored tables have a known size: Spark broadcasts the signatures if they are small, else it shuffles.
+    pairs = staged(looked_up.join(signed, "value").select("doc", "item").distinct(), "possible-leaks")
+
+    own = (with_shingles(texts.join(pairs.select("doc").distinct(), "doc", "left_semi"), F.lower("text"), "own")
+           .select("doc", F.explode(F.array_distinct("own")).alias("value")).distinct())
+    wanted = pairs.join(items, "item").select(
+        "doc", "item", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("value"))
+    contained = (wanted.join(own, ["doc", "value"]).groupBy("doc", "item", "n_shingles")
+                 .agg(F.count(F.lit(1)).cast("int").alias("n_shared"))
+                 .where(100 * F.col("n_shared") >= LEAST_CONTAINED_PERCENT * F.col("n_shingles"))
+                 .select("doc.doc_id", "item.item_id", "n_shingles", "n_shared"))
     n_words = F.size(word_array(F.lower("text")))
     short = staged(benchmark.select("item_id", "text", n_words.alias("n")).where(F.col("n").between(1, 4)), "short-items")
     lengths = sorted(row.n for row in short.select("n").distinct().collect())
     found = reduce(DataFrame.unionByName, [
-        *(one_pass(k) for k in range(passes)),
+        contained,
         *(find_short_items(docs, short.where(F.col("n") == n), n) for n in lengths)]).distinct()
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 

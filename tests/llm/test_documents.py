@@ -114,6 +114,17 @@ def test_benchmark_items_are_found_in_long_documents(spark, documents):
     assert decontaminate.drop_leaked(documents, benchmark).where("doc_id in (203, 206)").isEmpty()
 
 
+def test_items_need_four_fifths_of_their_shingles(spark):
+    item = [f"w{k}" for k in range(54)]
+    texts = {1: item[:44], 2: item[:43], 3: item[:44] + item[:44], 4: ["x"] + item, None: item}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()] * 2, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (7, " ".join(item)), (None, " ".join(item[:20])), (9, None)],
+                                      "item_id bigint, text string")
+    found = decontaminate.find_items(docs, benchmark).select("doc_id", "item_id", "n_shingles", "n_shared").collect()
+    expected = [(i, 7, 50, n) for i, n in ((1, 40), (3, 40), (4, 50), (None, 50))] + [(i, None, 16, 16) for i in texts]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_short_benchmark_items_are_found_inside_documents(spark, documents):
     words = dict(rows_of(documents))[206].split()
     items = [(n, " ".join(words[9000:9000 + n]).upper()) for n in range(1, 5)] + [(5, "never there"), (6, "two")]
