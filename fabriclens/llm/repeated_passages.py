@@ -9,7 +9,8 @@ of at least 50 words.
 
 The table joined on anchors has about one row per 20 words. Copies only look up
 the smallest document with the same content, so groups of copies are never
-paired up.
+paired up. Windows of very common passages are first compared within many small
+shares of their rows, then once more among the smallest documents of the shares.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from fabriclens.llm.words import run_hashes, slices, words_of
 WINDOW = 50
 ANCHOR = 10
 NO_ID = 2**63 - 1
+#: From this many windows on, those of one anchor are compared in shares.
+CROWD = 2_000
+SHARES = 256
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,11 +78,13 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words = words_of(part.column(2))
         for i, runs in enumerate(part.column(3).to_pylist()):
             at = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs])
+            crowded = np.repeat([r["crowded"] for r in runs], [r["windows"] for r in runs])
             own = words.hashes[words.first[i]:words.first[i + 1]]
             hashes = run_hashes(own, at, at + WINDOW).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(part.column(0)[i], len(at)), pa.repeat(part.column(1)[i], len(at)),
-                 pa.array(at, pa.int64()), pa.array(hashes)], ["id", "key", "start", "window"])
+                 pa.array(at, pa.int64()), pa.array(hashes), pa.array(crowded)],
+                ["id", "key", "start", "window", "crowded"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +106,22 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(texts, pa.string())], ["others", "text", "n_words", "n_removed", "kept"])
 
 
+def _seen_before(windows: DataFrame) -> DataFrame:
+    """The rows whose window also stands in a document with a smaller id.
+
+    Crowded windows are dealt into shares. Only the smallest document of each
+    share, at most one for each share, can still be the first of all.
+    """
+    share = F.when(F.col("crowded"), F.pmod(F.xxhash64("id"), F.lit(SHARES))).otherwise(0)
+    leads = F.col("first") == F.col("id")
+    return (windows.withColumn("share", share)
+            .withColumn("first", F.min("id").over(Window.partitionBy("window", "share")))
+            .where(~leads | F.col("crowded"))
+            .withColumn("share", F.when(leads, -1).otherwise(F.col("share")))
+            .withColumn("first", F.least("first", F.min("id").over(Window.partitionBy("window", "share"))))
+            .where(F.col("first") < F.col("id")))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Drop every word covered by a 50-word window that a document with a smaller id also has.
 
@@ -117,15 +139,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = staged(
         runs.withColumns({"least": F.min("id").over(anchor), "most": F.max("id").over(anchor),
                           "one": F.min("content").over(anchor) == F.max("content").over(anchor),
-                          "first": F.min("id").over(content)})
+                          "first": F.min("id").over(content),
+                          "crowded": F.sum("windows").over(anchor) >= CROWD})
         .where((F.col("least") < F.col("most")) & ((F.col("first") < F.col("id")) | ~F.col("one")))
-        .select("id", "key", "start", "windows", (F.col("first") < F.col("id")).alias("copied")), "shared-runs")
+        .select("id", "key", "start", "windows", "crowded", (F.col("first") < F.col("id")).alias("copied")), "shared-runs")
     run = F.struct("start", "windows")
-    undecided = found.where(~F.col("copied")).groupBy("id", "key").agg(F.collect_set(run).alias("runs"))
+    undecided = (found.where(~F.col("copied")).groupBy("id", "key")
+                 .agg(F.collect_set(F.struct("start", "windows", "crowded")).alias("runs")))
     windows = (rows.join(undecided, ["id", "key"]).select("id", "key", "text", "runs")
-               .mapInArrow(_open_windows, "id bigint, key bigint, start bigint, window bigint"))
-    repeated = (windows.withColumn("first", F.min("id").over(Window.partitionBy("window")))
-                .where(F.col("first") < F.col("id"))
+               .mapInArrow(_open_windows, "id bigint, key bigint, start bigint, window bigint, crowded boolean"))
+    repeated = (_seen_before(windows)
                 .select("id", "key", "start", F.lit(1).cast("long").alias("windows")))
     gone = staged(found.where("copied").select("id", "key", "start", "windows").unionByName(repeated)
                   .groupBy("id", "key").agg(F.collect_set(run).alias("runs")), "repeated-runs")

@@ -62,7 +62,9 @@ def test_linked_sets_share_a_signature():
             assert set(similar_sets.signatures(a)) & set(similar_sets.signatures(b))
 
 
-def test_repeated_windows_are_cut(documents):
+@pytest.mark.parametrize("crowd", [1, repeated_passages.CROWD])
+def test_repeated_windows_are_cut(documents, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     rows = [(i, t.encode().split()) for i, t in rows_of(documents)]
     first = {}
     for i, w in rows:
