@@ -12,7 +12,9 @@ group is what links connect. The work goes from all documents to few pairs:
 3. Within a large group of near copies, pairs would grow with its square.
    Classes with partners therefore meet on their rarest shingles, first with the
    most central class of each meeting only. What that links needs no more pairs;
-   only classes still apart are compared with each other.
+   only classes still apart are compared with each other. The smaller of two linked
+   sets has a common shingle within the first ninth of its own, rarest first, so
+   pages that share a template but too little else never meet.
 4. Every pair is verified on the full sets before it becomes a link.
 """
 
@@ -141,6 +143,11 @@ def _can_link(size_a: Column, at_a: Column, size_b: Column, at_b: Column) -> Col
     return 9 * F.least(size_a - at_a, size_b - at_b) >= 4 * (size_a + size_b)
 
 
+def _may_be_smaller(size: Column, at: Column) -> Column:
+    """Whether a set may link with one of its own size or more whose first common shingle stands here."""
+    return 9 * at <= size
+
+
 def group_similar(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, row, extra`` for every row of ``docs``.
 
@@ -184,7 +191,10 @@ def group_similar(docs: DataFrame) -> DataFrame:
     meetings = staged(
         sets.mapInArrow(rarest, "class bigint, size bigint, shingle bigint, place bigint")
         .withColumn("centre", F.min(F.struct("place", "class", "size")).over(Window.partitionBy("shingle")))
-        .withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("met > 1"), "meetings")
+        .withColumn("near", _may_be_smaller(F.col("size"), F.col("place")))
+        .withColumns({"met": F.count(F.lit(1)).over(Window.partitionBy("shingle")),
+                      "any_near": F.max("near").over(Window.partitionBy("shingle"))})
+        .where("met > 1 and any_near"), "meetings")
     centre = F.col("centre")
     first = (meetings.where((F.col("class") != centre["class"])
                             & _can_link(F.col("size"), F.col("place"), centre["size"], centre["place"]))
@@ -195,10 +205,11 @@ def group_similar(docs: DataFrame) -> DataFrame:
     placed = staged(meetings.join(joined.select("class", "component"), "class").withColumns({
         "low": F.min("component").over(Window.partitionBy("shingle")),
         "high": F.max("component").over(Window.partitionBy("shingle"))}).where("low < high"), "apart")
-    a, b = placed.alias("a"), placed.alias("b")
-    second = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
+    a, b = placed.where("near").alias("a"), placed.alias("b")
+    once = (F.col("a.component") < F.col("b.component")) | (~F.col("b.near") & (F.col("a.component") > F.col("b.component")))
+    second = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & once
                      & _can_link(F.col("a.size"), F.col("a.place"), F.col("b.size"), F.col("b.place")))
-              .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct())
+              .select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b")).distinct())
     more = _links(second, sets, "other-links")
     if not more.isEmpty():
         joined = connected_components(sets.select("class"), links.unionByName(more), [], node="class")

@@ -50,6 +50,23 @@ def test_similar_documents_are_grouped_as_by_comparing_all(documents):
     assert ordered(found) == expected
 
 
+def test_pages_of_one_template_link_only_above_the_threshold(spark):
+    rows = [(i, " ".join([f"menu{k}" for k in range(200)] + [f"own{i}x{k}" for k in range(15 + 2 * (i % 20))]))
+            for i in range(120)]
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for _, t in rows]
+    least = list(range(len(rows)))
+    for _ in rows:
+        for a in range(len(rows)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    least[a] = least[b] = min(least[a], least[b])
+        if all(least[least[a]] == least[a] for a in least):
+            break
+    found = similar_sets.group_similar(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert ordered(found.select("doc_id", "component_id").collect()) == sorted(enumerate(least))
+    assert 1 < len(set(least)) < len(rows)
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for _ in range(400):
