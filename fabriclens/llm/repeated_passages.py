@@ -73,7 +73,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each window of the runs listed for a text."""
+    """One row for each distinct window of the runs listed for a text, with all places where it starts."""
     for part in slices(batches, "text"):
         words = words_of(part.column(2))
         for i, runs in enumerate(part.column(3).to_pylist()):
@@ -81,10 +81,15 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             crowded = np.repeat([r["crowded"] for r in runs], [r["windows"] for r in runs])
             own = words.hashes[words.first[i]:words.first[i + 1]]
             hashes = run_hashes(own, at, at + WINDOW).view(np.int64)
+            order = np.argsort(hashes, kind="stable")
+            ordered = hashes[order]
+            first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+            starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()),
+                                              pa.array(at[order], pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(part.column(0)[i], len(at)), pa.repeat(part.column(1)[i], len(at)),
-                 pa.array(at, pa.int64()), pa.array(hashes), pa.array(crowded)],
-                ["id", "key", "start", "window", "crowded"])
+                [pa.repeat(part.column(0)[i], len(first)), pa.repeat(part.column(1)[i], len(first)),
+                 starts, pa.array(ordered[first]), pa.array(crowded[order][first])],
+                ["id", "key", "starts", "window", "crowded"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +130,9 @@ def _seen_before(windows: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Drop every word covered by a 50-word window that a document with a smaller id also has.
 
-    ``docs`` has ``doc_id, text``. Windows are judged on the texts as given. Null texts have no words. A null id counts as larger
-    than all others. Rows that share an id never remove anything from each other.
+    ``docs`` has ``doc_id, text``. Windows are judged on the texts as given. Null
+    texts have no words. A null id counts as larger than all others. Rows that share
+    an id never remove anything from each other.
 
     Returns one row per row of ``docs``: ``others`` (a struct of all columns but the
     text), ``text`` as given, ``n_words``, ``n_removed`` and ``kept``, the words left,
@@ -147,9 +153,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     undecided = (found.where(~F.col("copied")).groupBy("id", "key")
                  .agg(F.collect_set(F.struct("start", "windows", "crowded")).alias("runs")))
     windows = (rows.join(undecided, ["id", "key"]).select("id", "key", "text", "runs")
-               .mapInArrow(_open_windows, "id bigint, key bigint, start bigint, window bigint, crowded boolean"))
+               .mapInArrow(_open_windows, "id bigint, key bigint, starts array<bigint>, window bigint, crowded boolean"))
     repeated = (_seen_before(windows)
-                .select("id", "key", "start", F.lit(1).cast("long").alias("windows")))
+                .select("id", "key", F.explode("starts").alias("start"), F.lit(1).cast("long").alias("windows")))
     gone = staged(found.where("copied").select("id", "key", "start", "windows").unionByName(repeated)
                   .groupBy("id", "key").agg(F.collect_set(run).alias("runs")), "repeated-runs")
     whole = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("key"), others, "text")

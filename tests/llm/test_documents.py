@@ -79,10 +79,8 @@ def test_linked_sets_share_a_signature():
             assert set(similar_sets.signatures(a)) & set(similar_sets.signatures(b))
 
 
-@pytest.mark.parametrize("crowd", [1, repeated_passages.CROWD])
-def test_repeated_windows_are_cut(documents, monkeypatch, crowd):
-    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
-    rows = [(i, t.encode().split()) for i, t in rows_of(documents)]
+def without_repeats(rows):
+    """Each id with its words, how many of them an earlier text repeats, and what is left."""
     first = {}
     for i, w in rows:
         for k in range(len(w) - 49):
@@ -91,11 +89,27 @@ def test_repeated_windows_are_cut(documents, monkeypatch, crowd):
     for i, w in rows:
         gone = {p for k in range(len(w) - 49) if first[tuple(w[k:k + 50])] < i for p in range(k, k + 50)}
         expected.append((i, len(w), len(gone), b" ".join(x for k, x in enumerate(w) if k not in gone).decode()))
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("crowd", [1, repeated_passages.CROWD])
+def test_repeated_windows_are_cut(documents, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     found = repeated_passages.remove_repeats(documents).select("others.doc_id", "n_words", "n_removed", "kept")
-    assert ordered(found.collect()) == sorted(expected)
+    assert ordered(found.collect()) == without_repeats([(i, t.encode().split()) for i, t in rows_of(documents)])
     assert repeated_passages.cut_repeats(documents).columns == documents.columns
 
 
+@pytest.mark.parametrize("crowd", [1, repeated_passages.CROWD])
+def test_a_phrase_said_over_and_over_is_cut_everywhere(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
+    rows = [(i, " ".join([f"own{i}"] * (i % 3) + ["very", "good"] * (20 + 9 * i) + [f"end{i}", "very"] + ["good", "very"] * 30))
+            for i in range(12)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert (ordered(found.select("others.doc_id", "n_words", "n_removed", "kept").collect())
+            == without_repeats([(i, t.encode().split()) for i, t in rows]))
+
+
 def test_counts_and_rules_of_documents(documents):
     expected = []
     for i, text in rows_of(documents):
