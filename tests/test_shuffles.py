@@ -32,7 +32,11 @@ def test_copies_are_ranked_after_the_shuffle_only(objects):
     assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
 
 
-@pytest.mark.parametrize("build", [snapshot_objects, quality.build_class_attributes])
+def test_copies_are_counted_after_the_shuffle_only(objects):
+    assert "Aggregate" not in plan(quality.build_duplicate_objects(objects)).split("Exchange hashpartitioning")[1]
+
+
+@pytest.mark.parametrize("build", [snapshot_objects, quality.build_duplicate_objects, quality.build_class_attributes])
 def test_partitions_grow_with_the_input(objects, monkeypatch, build):
     monkeypatch.setattr("fabriclens.sources.objects.PARTITION_BYTES", 100)
     found = re.findall(r"Exchange hashpartitioning\([^)]*dn#\d+, (\d+)\)", plan(build(objects)))
