@@ -36,6 +36,12 @@ def test_copies_are_counted_after_the_shuffle_only(objects):
     assert "Aggregate" not in plan(quality.build_duplicate_objects(objects)).split("Exchange hashpartitioning")[1]
 
 
+def test_state_is_merged_in_one_shuffle_of_the_objects(objects):
+    rows = snapshot_objects(objects, together=history.OBJECT)
+    merged = plan(history.merge_snapshot(None, rows, history.snapshot_keys(objects)))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*dn#", merged)) == 1 and "SortMergeJoin" not in merged
+
+
 @pytest.mark.parametrize("build", [snapshot_objects, quality.build_duplicate_objects, quality.build_class_attributes])
 def test_partitions_grow_with_the_input(objects, monkeypatch, build):
     monkeypatch.setattr("fabriclens.sources.objects.PARTITION_BYTES", 100)
