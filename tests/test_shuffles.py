@@ -36,6 +36,14 @@ def test_copies_are_counted_after_the_shuffle_only(objects):
     assert "Aggregate" not in plan(quality.build_duplicate_objects(objects)).split("Exchange hashpartitioning")[1]
 
 
+def test_changes_come_from_one_shuffle_of_the_objects(objects):
+    changes = history.build_snapshot_object_changes(objects)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*dn#", plan(changes))) == 1
+    assert "SortMergeJoin" not in plan(changes)
+    assert {(r.batch[:8], r.dn, r.change) for r in changes.collect()} == {
+        ("20260102", "p2", "changed"), ("20260102", "p3", "removed"), ("20260103", "p3", "added")}
+
+
 def test_state_is_merged_in_one_shuffle_of_the_objects(objects):
     rows = snapshot_objects(objects, together=history.OBJECT)
     merged = plan(history.merge_snapshot(None, rows, history.snapshot_keys(objects)))
