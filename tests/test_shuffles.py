@@ -50,6 +50,14 @@ def test_state_is_merged_in_one_shuffle_of_the_objects(objects):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*dn#", merged)) == 1 and "SortMergeJoin" not in merged
 
 
+def test_exported_files_are_parsed_once(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/ciscoapic_a_20260101_0100")
+    with open(f"{scratch_dir}/ciscoapic_a_20260101_0100/fvBD.json", "w", encoding="utf-8") as file:
+        json.dump({"imdata": [{"fvBD": {"attributes": {"dn": "x"}}}]}, file)
+    found = files.file_objects(files.read_exported_files(spark, scratch_dir))
+    assert "FileScan text" not in plan(found) and [r.dn for r in found.collect()] == ["x"]
+
+
 @pytest.mark.parametrize("build", [snapshot_objects, quality.build_duplicate_objects, quality.build_class_attributes])
 def test_partitions_grow_with_the_input(objects, monkeypatch, build):
     monkeypatch.setattr("fabriclens.sources.objects.PARTITION_BYTES", 100)
