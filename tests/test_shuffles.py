@@ -50,6 +50,14 @@ def test_state_is_merged_in_one_shuffle_of_the_objects(objects):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*dn#", merged)) == 1 and "SortMergeJoin" not in merged
 
 
+def test_model_trains_on_stored_features(spark, objects, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models.Pipeline, "fit", lambda _, train: seen.append(train))
+    with pytest.raises(AttributeError):
+        models.build_port_fault_model(objects)
+    assert "Join" not in plan(seen[0]) and "Window" not in plan(seen[0])
+
+
 def test_exported_files_are_parsed_once(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/ciscoapic_a_20260101_0100")
     with open(f"{scratch_dir}/ciscoapic_a_20260101_0100/fvBD.json", "w", encoding="utf-8") as file:
