@@ -50,6 +50,14 @@ def test_state_is_merged_in_one_shuffle_of_the_objects(objects):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*dn#", merged)) == 1 and "SortMergeJoin" not in merged
 
 
+def test_new_archive_is_written_without_an_intermediate_copy(objects, scratch_dir, monkeypatch):
+    monkeypatch.setattr(archive, "cut_lineage", lambda _: pytest.fail("stored in between"))
+    versions = archive.add_snapshots(objects, f"{scratch_dir}/archive")
+    assert sorted((r.dn, r.first_batch[:8], r.last_batch[:8]) for r in versions.collect()) == [
+        ("p1", "20260101", "20260103"), ("p2", "20260101", "20260101"), ("p2", "20260102", "20260103"),
+        ("p3", "20260101", "20260101"), ("p3", "20260103", "20260103")]
+
+
 def test_model_trains_on_stored_features(spark, objects, monkeypatch):
     seen = []
     monkeypatch.setattr(models.Pipeline, "fit", lambda _, train: seen.append(train))
