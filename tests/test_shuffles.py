@@ -86,3 +86,12 @@ def test_snapshots_are_listed_once_for_all_reports(spark, objects, scratch_dir,
     monkeypatch.setattr(analysis, f"run_{name}_analysis", lambda _, snapshots, folder: snapshots)
     listed = getattr(analysis, f"{name}_analysis")(spark, scratch_dir)
     assert "FileScan" not in plan(listed) and listed.count() == 3
+
+
+def test_diagnostic_tables_list_the_snapshots_once(spark, objects, scratch_dir, monkeypatch):
+    listed = []
+    monkeypatch.setattr(analysis, "intermediate_tables", lambda rows: {"ports": rows.selectExpr("'a' env", "'b' batch", "dn")})
+    monkeypatch.setattr(analysis, "write_snapshots", lambda rows, snapshots, table: listed.append(snapshots))
+    monkeypatch.setattr(analysis, "snapshot_sizes", lambda *_: listed[0].selectExpr("env", "batch", "0L rows"))
+    assert analysis.diagnostic_tables(spark, scratch_dir).count() == 3
+    assert "FileScan" not in plan(listed[0])
