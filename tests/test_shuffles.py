@@ -81,7 +81,7 @@ def test_partitions_grow_with_the_input(objects, monkeypatch, build):
     assert len(found) == 1 and int(found[0]) > 8
 
 
-@pytest.mark.parametrize("name", ["interface"])
+@pytest.mark.parametrize("name", ["interface", "contract"])
 def test_snapshots_are_listed_once_for_all_reports(spark, objects, scratch_dir, monkeypatch, name):
     monkeypatch.setattr(analysis, f"run_{name}_analysis", lambda _, snapshots, folder: snapshots)
     listed = getattr(analysis, f"{name}_analysis")(spark, scratch_dir)
