@@ -95,3 +95,7 @@ def test_diagnostic_tables_list_the_snapshots_once(spark, objects, scratch_dir,
     monkeypatch.setattr(analysis, "snapshot_sizes", lambda *_: listed[0].selectExpr("env", "batch", "0L rows"))
     assert analysis.diagnostic_tables(spark, scratch_dir).count() == 3
     assert "FileScan" not in plan(listed[0])
+
+
+def test_merged_environments_find_their_newest_snapshots_once(spark, objects, scratch_dir):
+    assert "max(batch" not in plan(analysis.merge_environments(spark, scratch_dir))
