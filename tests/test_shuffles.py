@@ -81,6 +81,25 @@ def test_partitions_grow_with_the_input(objects, monkeypatch, build):
     assert len(found) == 1 and int(found[0]) > 8
 
 
+@pytest.mark.parametrize("usual", ["8", "300"])
+@pytest.mark.parametrize("build", [snapshot_objects, quality.build_duplicate_objects, quality.build_class_attributes])
+def test_tasks_write_objects_without_holding_them(spark, objects, monkeypatch, build, usual):
+    monkeypatch.setattr("fabriclens.sources.objects.PARTITION_BYTES", 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    try:
+        found = re.findall(r"Exchange hashpartitioning\([^)]*dn#\d+, (\d+)\)", plan(build(objects)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == ["200"]
+
+
+def test_attributes_of_a_snapshot_are_counted_in_few_tasks(objects):
+    assert re.search(r"Exchange hashpartitioning\(env#\d+, batch#\d+, class_name#\d+, share_of_dn#",
+                     plan(quality.build_class_attributes(objects)))
+    assert [tuple(r) for r in quality.build_class_attributes(objects).collect()] == [("l1PhysIf", "adminSt", 8, 0, 3)]
+
+
 @pytest.mark.parametrize("name", ["interface", "contract"])
 def test_snapshots_are_listed_once_for_all_reports(spark, objects, scratch_dir, monkeypatch, name):
     monkeypatch.setattr(analysis, f"run_{name}_analysis", lambda _, snapshots, folder: snapshots)
