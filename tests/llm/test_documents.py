@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -198,6 +199,20 @@ def test_runs_give_the_ids_of_the_whole_text(text):
     assert np.frombuffer(runs.ids(text), "<u4").tolist() == whole
 
 
+def test_runs_of_mixed_characters_give_the_ids_of_the_whole_text():
+    runs, rng = packing.RunTokenizer(packing.tokenizer_path()), random.Random(3)
+    alphabet = "abstmdrevl'_\t\n,.-_019\x00\x1c\x85\xa0éß×ªº²ʰˁ˂\u0301—’Жж中一٣Ⅷ\u3000😀"
+    for text in ("".join(rng.choices(alphabet, k=rng.randint(1, 14))) for _ in range(5000)):
+        whole = runs.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(runs.ids(text), "<u4").tolist() == whole, repr(text)
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    runs = packing.RunTokenizer(packing.tokenizer_path())
+    runs.ids(" élan, élan. élan! élan's élan")
+    assert set(runs.known) == {" élan", ",", ".", "!", "'s"}
+
+
 def test_word_and_subword_scores(documents):
     path = packing.tokenizer_path("piece_bpe_32k.model")
     counts = Counter()
