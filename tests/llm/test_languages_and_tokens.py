@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 from collections import Counter
 
 import pytest
@@ -89,6 +90,17 @@ def test_windows_align_like_whole_texts(tool):
         assert (*numbers, found) == plain_alignment(tool, text), repr(text)
 
 
+def test_unseen_words_take_no_steps_of_their_own(tool):
+    rng, calls = random.Random(8), Counter()
+    text = " ".join("".join(rng.choices("abcdefghij", k=9)) for _ in range(2000))
+    sys.setprofile(lambda frame, event, _: calls.update([event]))
+    try:
+        tool.document(text)
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] < 200
+
+
 @pytest.mark.parametrize("most_broadcast", [0, 10**6])
 def test_links_are_counted_over_all_documents(spark, tool, most_broadcast):
     rows = [(i, text) for i, text in enumerate(texts()[:60])] + [(3, "again and again"), (3, "again and again"), (None, "x")]
