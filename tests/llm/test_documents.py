@@ -8,11 +8,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fabriclens.llm import (decontaminate, host_rules, neighbour_quality, packing, repeated_passages,
-                            similar_sets, subword_model)
+                            similar_sets, staging, subword_model)
 
 LAST = 2**63 - 1
 
@@ -30,6 +31,24 @@ def ordered(rows):
     return sorted(tuple(LAST if v is None else v for v in r) for r in rows)
 
 
+def test_python_gets_long_texts_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+    texts = spark.range(0, 120, 1, 1).select(F.expr("repeat('some words ', 10000)").alias("text"))
+    sizes = [r.n for r in staging.staged(texts.mapInArrow(measure, "n bigint"), "sizes").collect()]
+    assert sum(sizes) >= 120 * 110_000 and max(sizes) <= staging.BATCH_BYTES + 2 * 110_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_shingle_counts_cover_all_texts(documents):
+    sets = documents.where("text is not null").select("text")
+    expected = np.zeros(similar_sets.COUNTERS, np.int64)
+    for found in similar_sets.shingle_sets(pa.array([r.text for r in sets.collect()])):
+        np.add.at(expected, (found % np.uint64(similar_sets.COUNTERS)).astype(np.int64), 1)
+    assert (similar_sets.shingle_counts(sets) == expected).all()
+
+
 def test_similar_documents_are_grouped_as_by_comparing_all(documents):
     rows = rows_of(documents)
     sets = [shingles(t) for _, t in rows]
